@@ -251,3 +251,69 @@ def centroids(assigned: DataFrame, *, cluster="cluster_no", x="x", y="y") -> Dat
     return assigned.groupBy(cluster).agg(
         F.avg(x).alias("x"), F.avg(y).alias("y"), F.count("*").alias("size")
     )
+
+
+def assign_nearest_grouped(
+    points: DataFrame,
+    centers: DataFrame,
+    group: str,
+    *,
+    px: str = "x",
+    py: str = "y",
+    cid: str = "cluster_no",
+    cx: str = "x",
+    cy: str = "y",
+    out_id: str = "cluster_no",
+    out_d2: str = "d2",
+) -> DataFrame:
+    """Nearest center within the point's own group (for example its center set).
+
+    All groups' centers together must fit the broadcast limit; they are
+    shipped once and every Arrow batch is scored group by group, so many
+    center sets are evaluated in a single pass over the points.
+    """
+    n = centers.count()
+    if n > BROADCAST_LIMIT:
+        raise ValueError(f"{n} centers exceed the broadcast limit {BROADCAST_LIMIT}")
+    rows = centers.select(group, cid, cx, cy).orderBy(group, cid).collect()
+    table: dict = {}
+    for r in rows:
+        table.setdefault(r[0], ([], [], []))
+        table[r[0]][0].append(int(r[1]))
+        table[r[0]][1].append(float(r[2]))
+        table[r[0]][2].append(float(r[3]))
+    arrays = {
+        g: (np.array(i, dtype=np.int64), np.array(x, dtype=np.float64), np.array(y, dtype=np.float64))
+        for g, (i, x, y) in table.items()
+    }
+    bc = points.sparkSession.sparkContext.broadcast(arrays)
+    id_type = centers.schema[cid].dataType
+    schema = T.StructType(
+        list(points.schema.fields)
+        + [T.StructField(out_id, T.LongType(), True), T.StructField(out_d2, T.DoubleType(), True)]
+    )
+
+    def score(batches):
+        groups = bc.value
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            out_i = np.full(len(pdf), -1, dtype=np.int64)
+            out_d = np.full(len(pdf), np.nan)
+            keys = pdf[group].to_numpy()
+            for g in pd.unique(keys):
+                if g not in groups:
+                    continue
+                sel = np.flatnonzero(keys == g)
+                ids, xs, ys = groups[g]
+                i, d = nearest_numpy(
+                    pdf[px].to_numpy(dtype=np.float64)[sel], pdf[py].to_numpy(dtype=np.float64)[sel], ids, xs, ys
+                )
+                out_i[sel] = i
+                out_d[sel] = d
+            pdf[out_id] = out_i
+            pdf[out_d2] = out_d
+            yield pdf
+
+    out = points.mapInPandas(score, schema)
+    return out.withColumn(out_id, F.when(F.col(out_id) >= 0, F.col(out_id)).cast(id_type))

@@ -287,8 +287,8 @@ def distinct_demand_locations(demand_blocks: DataFrame) -> DataFrame:
     """
     per_block = (
         demand_blocks.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .groupBy("latitude", "longitude", "block_id")
-        .agg()
+        .select("latitude", "longitude", "block_id")
+        .distinct()
     )
     return (
         per_block.groupBy("latitude", "longitude")

@@ -48,7 +48,9 @@ class LoopState:
 
     @property
     def base(self) -> str:
-        return work_path(self.spark, "state", self.job, job_key(self.job, *self.params))
+        from tessera import __version__
+
+        return work_path(self.spark, "state", self.job, job_key(self.job, __version__, *self.params))
 
     def latest(self) -> Round | None:
         """The last finished round, or None when the job has not run before."""
