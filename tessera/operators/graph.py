@@ -33,12 +33,14 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.geometry import dist
-from tessera.operators.kernels import component_labels, kruskal_keep, prim_block
+from tessera.operators.kernels import closest_pair, component_labels, kruskal_keep, prim_block
+from tessera.session import cut_lineage
 from tessera.state import LoopState
 
 DEFAULT_BUDGET = 2_000_000
@@ -116,17 +118,14 @@ def connected_components(
     n = e.count()
     r = start
     while n > budget:
-        prev = n
         e = _small_star(_large_star(e))
         if state is not None:
             e = state.save(r, {"edges": e}, {}).frames["edges"]
         else:
-            from tessera.session import cut_lineage
-
             e = cut_lineage(e)
         n = e.count()
         r += 1
-        if n == prev and e.where(F.col("u") != F.col("u")).isEmpty() and _is_star_forest(e):
+        if _is_star_forest(e):
             break
     if n <= budget:
         labels = _labels_one_task(e)
@@ -214,7 +213,10 @@ def minimum_spanning_forest(
     if budget < 2:
         raise ValueError("budget must be at least 2 edges")
     spark = edges.sparkSession
-    e = edges.select("src", "dst", "w", F.col("src").alias("a"), F.col("dst").alias("b"))
+    # Counted first and reduced afterwards: keep the input once.
+    e = edges.select("src", "dst", "w", F.col("src").alias("a"), F.col("dst").alias("b")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     found = spark.createDataFrame([], "src bigint, dst bigint, w double")
     r = 0
     mode = "filter"
@@ -235,8 +237,6 @@ def minimum_spanning_forest(
             saved = state.save(r, {"edges": nxt, "found": new_found}, {"mode": mode})
             nxt, new_found = saved.frames["edges"], saved.frames["found"]
         else:
-            from tessera.session import cut_lineage
-
             nxt, new_found = cut_lineage(nxt), cut_lineage(new_found)
         m = nxt.count()
         if mode == "filter" and m > 0.75 * n:
@@ -332,11 +332,87 @@ _PRIM_SCHEMA = T.StructType(
 )
 
 
+_BLOCK_TREE_SCHEMA = T.StructType(list(_PRIM_SCHEMA.fields) + [T.StructField("_b", T.IntegerType())])
+
+
 def _prim_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Tree of one block, edges tagged with the block."""
     s, d, w = prim_block(
         pdf["id"].to_numpy(np.int64), pdf["x"].to_numpy(np.float64), pdf["y"].to_numpy(np.float64)
     )
-    return pd.DataFrame({"src": s, "dst": d, "w": w})
+    return pd.DataFrame({"src": s, "dst": d, "w": w, "_b": np.full(len(s), int(pdf["_blk"].iloc[0]), dtype=np.int32)})
+
+
+def _cross_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Cross edges of the tree of a block pair's union.
+
+    Mode "closest": the blocks' boxes are farther apart than the heaviest
+    edge of either block's own tree, so the union's tree holds exactly one
+    cross edge, the least one; found by one vectorised scan. Mode "prim":
+    dense Prim on the union, keeping its cross edges.
+    """
+    i = pdf["_i"].iloc[0]
+    a = pdf[pdf["_blk"] == i]
+    b = pdf[pdf["_blk"] != i]
+    if len(a) == 0 or len(b) == 0:
+        return pd.DataFrame({"src": [], "dst": [], "w": []}).astype({"src": "int64", "dst": "int64", "w": "float64"})
+    if pdf["_mode"].iloc[0] == "closest":
+        s, d, w = closest_pair(
+            a["id"].to_numpy(np.int64), a["x"].to_numpy(np.float64), a["y"].to_numpy(np.float64),
+            b["id"].to_numpy(np.int64), b["x"].to_numpy(np.float64), b["y"].to_numpy(np.float64),
+        )
+        return pd.DataFrame({"src": [s], "dst": [d], "w": [w]})
+    s, d, w = prim_block(pdf["id"].to_numpy(np.int64), pdf["x"].to_numpy(np.float64), pdf["y"].to_numpy(np.float64))
+    in_a = set(a["id"].tolist())
+    cross = np.fromiter(((x in in_a) != (y in in_a) for x, y in zip(s.tolist(), d.tolist())), dtype=bool, count=len(s))
+    return pd.DataFrame({"src": s[cross], "dst": d[cross], "w": w[cross]})
+
+
+def spatial_blocks(points: DataFrame, blocks: int) -> DataFrame:
+    """Add ``_blk``: compact rectangular cells holding about equal counts.
+
+    The plane is cut into vertical strips at approximate x quantiles, and each
+    strip into cells at approximate y quantiles of its own points (one
+    grouped ``percentile_approx``). Cut points are a few numbers per strip,
+    so they are shipped to the tasks, which look cells up by binary search.
+    """
+    if blocks <= 1:
+        return points.withColumn("_blk", F.lit(0))
+    spark = points.sparkSession
+    strips = max(1, int(math.ceil(math.sqrt(blocks))))
+    per = max(1, int(math.ceil(blocks / strips)))
+    xcuts = sorted(set(points.approxQuantile("x", [i / strips for i in range(1, strips)], 0.001)))
+    xb = np.array(xcuts, dtype=np.float64)
+    strip_col = F.lit(0)
+    for c in xcuts:
+        strip_col = strip_col + F.when(F.col("x") >= F.lit(c), 1).otherwise(0)
+    with_strip = points.withColumn("_s", strip_col.cast("int"))
+    fr = [i / per for i in range(1, per)]
+    ycuts = {}
+    if fr:
+        for r in with_strip.groupBy("_s").agg(F.percentile_approx("y", fr, 10_000).alias("q")).collect():
+            ycuts[int(r["_s"])] = np.array(sorted(set(r["q"])), dtype=np.float64)
+    bc = spark.sparkContext.broadcast((xb, ycuts, per))
+    schema = T.StructType(list(points.schema.fields) + [T.StructField("_blk", T.IntegerType())])
+    cols = points.columns
+
+    def assign(batches):
+        xcut, ycut, width = bc.value
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            st = np.searchsorted(xcut, pdf["x"].to_numpy(np.float64), side="right")
+            yv = pdf["y"].to_numpy(np.float64)
+            cell = np.zeros(len(pdf), dtype=np.int64)
+            for sidx in np.unique(st):
+                sel = st == sidx
+                cuts = ycut.get(int(sidx), np.empty(0))
+                cell[sel] = np.searchsorted(cuts, yv[sel], side="right")
+            out = pdf[cols].copy()
+            out["_blk"] = (st * width + cell).astype(np.int32)
+            yield out
+
+    return points.mapInPandas(assign, schema)
 
 
 def euclidean_mst(
@@ -348,23 +424,73 @@ def euclidean_mst(
 ) -> DataFrame:
     """Minimum spanning forest of the complete Euclidean graph over ``points`` (id, x, y).
 
-    For every pair of blocks the exact tree of their union is computed in one
-    task (dense Prim, O(block^2) memory-free). Every edge of the global tree
-    is the least edge across some cut, so it is also in the tree of the block
-    pair that contains it; the union of block trees therefore holds the whole
-    answer and is reduced by ``minimum_spanning_forest``. Shuffled volume is
-    V x blocks rows instead of V^2 / 2 edges.
+    Points are cut into spatially coherent blocks of about ``block_size``.
+    Every edge of the global tree is the least edge across some cut, so it is
+    also in the tree of the union of the two blocks that hold its ends
+    (exactness does not depend on the blocking). Candidates are therefore:
+
+    - each block's own tree (dense Prim in one task per block), and
+    - for each pair of blocks, the cross edges of the tree of their union.
+      When the gap between the two blocks' bounding boxes exceeds the
+      heaviest edge of both blocks' trees, that is exactly one edge, the
+      closest pair, found by a vectorised scan; otherwise dense Prim runs on
+      the union.
+
+    The candidates (about V edges plus one per block pair) are reduced by
+    ``minimum_spanning_forest``. Shuffled volume is V x blocks point rows;
+    the V^2 / 2 edges of the complete graph never exist.
     """
+    spark = points.sparkSession
     n = points.count()
     nb = _block_count(n, block_size)
-    p = points.select("id", "x", "y", F.pmod(F.xxhash64("id"), F.lit(nb)).alias("_blk"))
-    keyed = p.select(
-        "id", "x", "y", "_blk", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("_m")
-    ).select(
-        "id", "x", "y", F.least("_blk", "_m").alias("_i"), F.greatest("_blk", "_m").alias("_j")
+    p = spatial_blocks(points.select("id", "x", "y"), nb).persist()
+    par = spark.sparkContext.defaultParallelism
+    if nb > 1:
+        nb = int(p.agg(F.max("_blk")).first()[0]) + 1
+    # Each block's own tree; block trees are CPU-heavy but small in bytes, so an
+    # explicit partition count keeps adaptive execution from packing them
+    # into a few tasks.
+    inner = (
+        p.repartition(max(1, min(nb, 4 * par)), "_blk")
+        .groupBy("_blk")
+        .applyInPandas(_prim_group, _BLOCK_TREE_SCHEMA)
     )
-    candidates = keyed.groupBy("_i", "_j").applyInPandas(_prim_group, _PRIM_SCHEMA)
     if nb == 1:
-        return candidates
-    candidates = candidates.groupBy("src", "dst").agg(F.min("w").alias("w"))
+        return inner.select("src", "dst", "w")
+    tagged = inner.persist()
+    heaviest = {r["_b"]: r["m"] for r in tagged.groupBy("_b").agg(F.max("w").alias("m")).collect()}
+    boxes = {
+        r["_blk"]: (r["x0"], r["x1"], r["y0"], r["y1"])
+        for r in p.groupBy("_blk")
+        .agg(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
+        .collect()
+    }
+    modes = []
+    for i in range(nb):
+        for j in range(i + 1, nb):
+            if i not in boxes or j not in boxes:
+                continue
+            ax0, ax1, ay0, ay1 = boxes[i]
+            bx0, bx1, by0, by1 = boxes[j]
+            gx = max(0.0, bx0 - ax1, ax0 - bx1)
+            gy = max(0.0, by0 - ay1, ay0 - by1)
+            gap = math.sqrt(gx * gx + gy * gy)
+            far = gap > max(heaviest.get(i, 0.0), heaviest.get(j, 0.0))
+            modes.append((i, j, "closest" if far else "prim"))
+    mode_df = spark.createDataFrame(modes, "_i int, _j int, _mode string")
+    keyed = (
+        p.select("id", "x", "y", "_blk", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("_m"))
+        .where(F.col("_m") != F.col("_blk"))
+        .select("id", "x", "y", "_blk", F.least("_blk", "_m").alias("_i"), F.greatest("_blk", "_m").alias("_j"))
+    )
+    # The pair table has nb * (nb - 1) / 2 rows, a number fixed by the block
+    # count, so it is broadcast.
+    keyed = keyed.join(F.broadcast(mode_df), ["_i", "_j"])
+    parts = max(1, min(len(modes), 4 * par))
+    cross = keyed.repartition(parts, "_i", "_j").groupBy("_i", "_j").applyInPandas(_cross_group, _PRIM_SCHEMA)
+    # Materialise the candidates once in the checkpoint folder: they are
+    # counted and then reduced, and recomputing them would repeat every Prim.
+    candidates = cut_lineage(tagged.select("src", "dst", "w").unionByName(cross))
+    tagged.unpersist()
+    p.unpersist()
     return minimum_spanning_forest(candidates, budget=budget, state=state)

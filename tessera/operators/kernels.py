@@ -86,52 +86,83 @@ def component_labels(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def prim_block(ids: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Minimum spanning tree of the complete Euclidean graph on a block of points.
 
-    Dense Prim in O(n^2) with vectorised updates; edges compare by the total
-    order (w, lower id, higher id), so the tree is the unique minimum one.
+    Dense Prim in O(n^2) time and O(n) memory. The arrays of vertices not yet
+    in the tree shrink by swap-removal, so each step touches only the
+    remaining vertices. Edges compare by the total order (w, lower id, higher
+    id), so the tree is the unique minimum one even when distances tie.
     Returns (src, dst, w) with src < dst.
     """
     n = len(ids)
     if n < 2:
         return (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float64))
-    order = np.argsort(ids, kind="stable")
-    ids = ids[order]
-    x = x[order]
-    y = y[order]
-    in_tree = np.zeros(n, dtype=bool)
-    best_w = np.full(n, np.inf)
-    best_lo = np.full(n, np.iinfo(np.int64).max, dtype=np.int64)
-    best_hi = np.full(n, np.iinfo(np.int64).max, dtype=np.int64)
+    ids = np.asarray(ids, dtype=np.int64)
+    x = np.asarray(x, dtype=np.float64)
+    y = np.asarray(y, dtype=np.float64)
+    # remaining vertices (compacted) and their best edge into the tree
+    r_id = ids[1:].copy()
+    r_x = x[1:].copy()
+    r_y = y[1:].copy()
+    dx = r_x - x[0]
+    dy = r_y - y[0]
+    bw = np.sqrt(dx * dx + dy * dy)
+    bp = np.full(n - 1, ids[0], dtype=np.int64)  # id of the tree end of the best edge
     out_s = np.empty(n - 1, np.int64)
     out_d = np.empty(n - 1, np.int64)
     out_w = np.empty(n - 1, np.float64)
-    v = 0
-    for step in range(n):
-        in_tree[v] = True
-        if step > 0:
-            out_s[step - 1] = best_lo[v]
-            out_d[step - 1] = best_hi[v]
-            out_w[step - 1] = best_w[v]
-        if step == n - 1:
-            break
-        dx = x - x[v]
-        dy = y - y[v]
-        d = np.sqrt(dx * dx + dy * dy)
-        lo = np.minimum(ids, ids[v])
-        hi = np.maximum(ids, ids[v])
-        better = (~in_tree) & (
-            (d < best_w) | ((d == best_w) & ((lo < best_lo) | ((lo == best_lo) & (hi < best_hi))))
-        )
-        best_w = np.where(better, d, best_w)
-        best_lo = np.where(better, lo, best_lo)
-        best_hi = np.where(better, hi, best_hi)
-        cand_w = np.where(in_tree, np.inf, best_w)
-        m = cand_w.min()
-        tied = np.flatnonzero(cand_w == m)
+    size = n - 1
+    for step in range(n - 1):
+        w = bw[:size]
+        c = int(np.argmin(w))
+        m = w[c]
+        tied = np.flatnonzero(w == m)
         if len(tied) > 1:
-            t_lo = best_lo[tied]
-            tied = tied[t_lo == t_lo.min()]
-            if len(tied) > 1:
-                t_hi = best_hi[tied]
-                tied = tied[t_hi == t_hi.min()]
-        v = int(tied[0])
+            lo = np.minimum(r_id[tied], bp[tied])
+            hi = np.maximum(r_id[tied], bp[tied])
+            best = np.lexsort((hi, lo))[0]
+            c = int(tied[best])
+        v_id, v_x, v_y, u_id = r_id[c], r_x[c], r_y[c], bp[c]
+        out_s[step] = min(v_id, u_id)
+        out_d[step] = max(v_id, u_id)
+        out_w[step] = m
+        size -= 1
+        r_id[c], r_x[c], r_y[c], bw[c], bp[c] = r_id[size], r_x[size], r_y[size], bw[size], bp[size]
+        if size == 0:
+            break
+        ddx = r_x[:size] - v_x
+        ddy = r_y[:size] - v_y
+        d = np.sqrt(ddx * ddx + ddy * ddy)
+        cur = bw[:size]
+        better = d < cur
+        eq = np.flatnonzero(d == cur)
+        if len(eq):
+            # equal weight: the new edge wins when its (lower id, higher id) is smaller
+            other = r_id[eq]
+            new_lo = np.minimum(other, v_id)
+            new_hi = np.maximum(other, v_id)
+            old_lo = np.minimum(other, bp[eq])
+            old_hi = np.maximum(other, bp[eq])
+            better[eq] = (new_lo < old_lo) | ((new_lo == old_lo) & (new_hi < old_hi))
+        cur[better] = d[better]
+        bp[:size][better] = v_id
     return out_s, out_d, out_w
+
+
+def closest_pair(a_ids, a_x, a_y, b_ids, b_x, b_y, chunk: int = 2_000_000):
+    """Least edge between two point sets under (w, lower id, higher id): (src, dst, w)."""
+    best = (np.inf, np.iinfo(np.int64).max, np.iinfo(np.int64).max)
+    step = max(1, chunk // max(1, len(b_ids)))
+    for s in range(0, len(a_ids), step):
+        dx = a_x[s : s + step, None] - b_x[None, :]
+        dy = a_y[s : s + step, None] - b_y[None, :]
+        d = np.sqrt(dx * dx + dy * dy)
+        m = d.min()
+        if m > best[0]:
+            continue
+        ia, ib = np.nonzero(d == m)
+        lo = np.minimum(a_ids[s + ia], b_ids[ib])
+        hi = np.maximum(a_ids[s + ia], b_ids[ib])
+        k = np.lexsort((hi, lo))[0]
+        cand = (float(m), int(lo[k]), int(hi[k]))
+        if cand < best:
+            best = cand
+    return best[1], best[2], best[0]

@@ -145,3 +145,19 @@ def test_lloyd_laws_on_point_set(spark):
         means = {r.cluster_no: (r.mx, r.my) for r in a.groupBy("cluster_no").agg(F.avg("x").alias("mx"), F.avg("y").alias("my")).collect()}
         for r in rows:
             assert means[r.cluster_no] == pytest.approx((r.x, r.y), abs=1e-9)
+
+
+def test_euclidean_tree_with_separated_blocks(spark):
+    # Three far-apart clusters on a grid: most block pairs take the closest-pair path.
+    rng = np.random.default_rng(11)
+    rows = []
+    for c, (cx, cy) in enumerate([(0.0, 0.0), (50.0, 0.0), (0.0, 80.0)]):
+        for k in range(40):
+            rows.append((len(rows), cx + float(rng.integers(0, 6)), cy + float(rng.integers(0, 6))))
+    df = spark.createDataFrame(rows, "id bigint, x double, y double")
+    complete = [
+        (a[0], b[0], math.sqrt((a[1] - b[1]) * (a[1] - b[1]) + (a[2] - b[2]) * (a[2] - b[2])))
+        for a, b in itertools.combinations(rows, 2)
+    ]
+    got = sorted((r.src, r.dst, r.w) for r in G.euclidean_mst(df, block_size=10, budget=50).collect())
+    assert got == brute_forest(complete)
