@@ -257,24 +257,28 @@ def kmeans_k_sweep(
 ) -> DataFrame:
     """The benchmark sweep: k-means on every bulk point set at each k, timed and logged.
 
-    A run whose k exceeds the set's distinct locations is recorded as
-    ``too_few_points``. Every finished run appends one row to the run log.
+    All runs advance together (one pass over all runs' points per round). A
+    run whose k exceeds the set's distinct locations is recorded as
+    ``too_few_points``. ``runtime`` is the wall time from the sweep's start
+    until that run's centers were final; every finished run appends one row to
+    the run log.
     """
+    from tessera.operators.kmeans_grouped import kmeans_many
+
     ctx = JobContext(spark, base_dir, "kmeans_k_sweep", (ks, seed, oversampling, max_iter, tol))
-    rows = []
-    for dataset in _bulk_datasets(ctx):
-        pts, _ = ((points_for_dataset(ctx.t, dataset)), None)
-        pts = pts.cache()
-        for k in ks:
-            try:
-                res, elapsed = _run_kmeans(ctx, dataset, pts, k, oversampling, seed, max_iter, tol)
-            except ValueError:
-                rows.append((dataset, None, k, "too_few_points", 0, False, None, None))
-                continue
-            cost = N.clustering_cost(pts, res.centers.select("cluster_no", "x", "y")).first()["cost"]
-            rows.append((dataset, None, k, "ok", res.rounds, res.converged, int(elapsed), float(cost)))
-        pts.unpersist()
-    out = spark.createDataFrame(rows, _SWEEP_SCHEMA).withColumn("n", dataset_size("dataset"))
+    datasets = _bulk_datasets(ctx)
+    runs = [(d, f"{d}/k{k}", int(k)) for d in datasets for k in ks]
+    run_df = spark.createDataFrame(runs, "dataset string, run string, k int")
+    pts = valid_points(ctx.t.point_sets).join(F.broadcast(run_df), "dataset").select("run", "id", "x", "y")
+    res = kmeans_many(pts, {r: k for _, r, k in runs}, oversampling=oversampling, seed=seed, max_iter=max_iter, tol=tol)
+    rows = [
+        (d, k, res[r]["status"], int(res[r]["rounds"]), bool(res[r]["converged"]), res[r]["elapsed_ns"], res[r]["cost"])
+        for d, r, k in runs
+    ]
+    out = spark.createDataFrame(
+        rows, "dataset string, k int, status string, rounds int, converged boolean, runtime bigint, cost double"
+    ).select("dataset", dataset_size("dataset").alias("n"), "k", "status", "rounds", "converged", "runtime", "cost")
+    out = ctx.write(out, "sweep")
     log_rows = out.where(F.col("status") == "ok").select(
         "dataset", "n", "runtime", "k", F.current_timestamp().alias("finished_at")
     )
@@ -283,20 +287,34 @@ def kmeans_k_sweep(
 
 
 def kmeans_shape_recovery(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """k-means at k = number of true groups on every bulk set, scored by label purity."""
+    """k-means at k = number of true groups on every bulk set, scored by label purity.
+
+    All sets are clustered together (one pass per round over all of them);
+    purity is the share of points whose cluster's majority label is their own.
+    """
+    from tessera.operators.kmeans_grouped import kmeans_many
+
     ctx = JobContext(spark, base_dir, "kmeans_shape_recovery", (seed,))
-    out = []
-    for dataset in _bulk_datasets(ctx):
-        pts = valid_points(ctx.t.point_sets, dataset).select("id", "x", "y", "label").cache()
-        k = pts.select("label").distinct().count()
-        res, _ = _run_kmeans(ctx, dataset, pts.select("id", "x", "y"), k, 0.5, seed, 300, 1e-9)
-        a = N.assign_nearest(pts, res.centers.select("cluster_no", "x", "y"))
-        per = a.groupBy("cluster_no", "label").agg(F.count("*").alias("n"))
-        maj = per.groupBy("cluster_no").agg(F.max("n").alias("m"), F.sum("n").alias("s"))
-        row = maj.agg(F.sum("m").alias("m"), F.sum("s").alias("s"), F.count("*").alias("c")).first()
-        out.append((dataset, int(k), int(row["c"]), float(row["m"]) / float(row["s"]), int(row["s"])))
-        pts.unpersist()
-    return spark.createDataFrame(out, "dataset string, k int, clusters bigint, purity double, points bigint")
+    datasets = _bulk_datasets(ctx)
+    vp = valid_points(ctx.t.point_sets).where(F.col("dataset").isin(datasets)).withColumn("run", F.col("dataset"))
+    ks = {r["run"]: int(r["k"]) for r in vp.groupBy("run").agg(F.count_distinct("label").alias("k")).collect()}
+    res = kmeans_many(vp.select("run", "id", "x", "y"), ks, seed=seed)
+    centers = spark.createDataFrame(
+        [(n, c[0], c[1], c[2]) for n, r in res.items() for c in r["centers"]],
+        "run string, cluster_no bigint, x double, y double",
+    )
+    a = N.assign_nearest_grouped(vp.select("run", "id", "x", "y", "label"), centers, "run")
+    per = a.groupBy("run", "cluster_no", "label").agg(F.count("*").alias("n"))
+    maj = per.groupBy("run", "cluster_no").agg(F.max("n").alias("m"), F.sum("n").alias("s"))
+    agg = maj.groupBy("run").agg(F.sum("m").alias("m"), F.sum("s").alias("s"), F.count("*").alias("clusters"))
+    k_df = spark.createDataFrame(list(ks.items()), "run string, k int")
+    return agg.join(k_df, "run").select(
+        F.col("run").alias("dataset"),
+        "k",
+        "clusters",
+        (F.col("m") / F.col("s")).alias("purity"),
+        F.col("s").cast("bigint").alias("points"),
+    )
 
 
 def union_centers(spark: SparkSession, base_dir: str, set_a: str | None = None, set_b: str | None = None) -> DataFrame:

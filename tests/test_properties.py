@@ -161,3 +161,22 @@ def test_euclidean_tree_with_separated_blocks(spark):
     ]
     got = sorted((r.src, r.dst, r.w) for r in G.euclidean_mst(df, block_size=10, budget=50).collect())
     assert got == brute_forest(complete)
+
+
+def test_grouped_kmeans_matches_single_runs(spark):
+    from tessera.operators.kmeans_grouped import kmeans_many
+    from tessera.sources.generators import make_blobs
+
+    pts = make_blobs(spark, 400, centers=4, seed=3).select("id", "x", "y").cache()
+    runs = pts.withColumn("run", F.lit("a")).unionByName(pts.withColumn("run", F.lit("b")))
+    many = kmeans_many(runs.select("run", "id", "x", "y"), {"a": 3, "b": 5, "c": 2, "big": 10_000}, seed=8)
+    assert many["big"]["status"] == "too_few_points"
+    for name, k in (("a", 3), ("b", 5)):
+        single, _ = K.kmeans(pts, k, seed=8)
+        want = sorted((r.cluster_no, r.x, r.y, r.size) for r in single.centers.collect())
+        got = sorted(many[name]["centers"])
+        assert [g[0] for g in got] == [w[0] for w in want]
+        assert [g[3] for g in got] == [w[3] for w in want]
+        for g, w in zip(got, want):
+            assert g[1] == pytest.approx(w[1], abs=1e-9) and g[2] == pytest.approx(w[2], abs=1e-9)
+        assert sum(g[3] for g in got) == 400
