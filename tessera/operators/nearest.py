@@ -64,7 +64,7 @@ def assign_nearest(
     "broadcast" or "grid"; by default it follows the center count. With no
     centers at all the two new columns are null.
     """
-    c = _centers_frame(centers, cid, cx, cy)
+    c = _centers_frame(centers, cid, cx, cy).persist()
     id_type = centers.schema[cid].dataType
     n = c.count()
     if strategy is None:
@@ -76,7 +76,8 @@ def assign_nearest(
     else:
         if n > BROADCAST_LIMIT:
             raise ValueError(f"{n} centers exceed the broadcast limit {BROADCAST_LIMIT}")
-        rows = c.orderBy("_cid").collect()
+        rows = sorted(c.collect(), key=lambda r: r["_cid"])
+        c.unpersist()
         ids = np.array([r["_cid"] for r in rows], dtype=np.int64)
         xs = np.array([r["_cx"] for r in rows], dtype=np.float64)
         ys = np.array([r["_cy"] for r in rows], dtype=np.float64)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,4 +127,8 @@ def ca_sites(t: Tables, region: str = "CA") -> DataFrame:
     from tessera.operators.points import prepare_site_points
 
     sites, _ = prepare_site_points(t.store_sites, region)
-    return sites.select(F.col("site_id").alias("id"), F.col("lat").alias("x"), F.col("lon").alias("y"))
+    # Jobs count, collect and join the sites; keep them once (identical plans
+    # share one cache entry across jobs).
+    return sites.select(F.col("site_id").alias("id"), F.col("lat").alias("x"), F.col("lon").alias("y")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
