@@ -18,16 +18,23 @@ _FALLBACK_SUBDIR = "_tessera_checkpoints"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint directory, configuring a fallback if unset."""
+    """The shared checkpoint folder, stable across applications.
+
+    Taken from ``spark.checkpoint.dir``; when only ``setCheckpointDir`` was
+    called, its folder (Spark adds a per-application subfolder, which a
+    restarted job could not find again); when neither is set, a folder in the
+    SQL warehouse, which is then also registered for RDD checkpoints.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if not configured and current:
+        configured = current.rstrip("/").rsplit("/", 1)[0]
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/" + _FALLBACK_SUBDIR
-    sc.setCheckpointDir(configured)
+    if not current:
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
