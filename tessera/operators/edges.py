@@ -132,15 +132,20 @@ def edge_weight_audit(graph_edges: DataFrame) -> DataFrame:
     return e.select("edge_id", "dataset", "w", "length", status.alias("status"))
 
 
+def edge_endpoints(edges: DataFrame) -> DataFrame:
+    """Unpivot each edge into its two endpoint rows: src, dst, side (0 or 1), vertex, w."""
+    return edges.select(
+        "src", "dst", "w", F.posexplode(F.array("src", "dst")).alias("side", "vertex")
+    ).select("src", "dst", "side", "vertex", "w")
+
+
 def vertex_degrees(clean_edges: DataFrame, points: DataFrame) -> DataFrame:
     """Per valid point of every dataset with edges: degree, min_w and max_w.
 
     ``clean_edges`` has dataset, src, dst, w; ``points`` has dataset, id.
     Points without edges get degree 0 and null weights.
     """
-    ends = clean_edges.select(
-        "dataset", F.explode(F.array("src", "dst")).alias("point_id"), "w"
-    )
+    ends = clean_edges.select("dataset", F.posexplode(F.array("src", "dst")).alias("side", "point_id"), "w")
     deg = ends.groupBy("dataset", "point_id").agg(
         F.count("*").alias("degree"), F.min("w").alias("min_w"), F.max("w").alias("max_w")
     )

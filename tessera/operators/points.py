@@ -142,6 +142,19 @@ def marker_size(radius_col) -> F.Column:
     return F.when(r.isNotNull(), F.greatest(r * 400.0, F.lit(50.0)))
 
 
+def cluster_members(assignments: DataFrame, points: DataFrame) -> DataFrame:
+    """Members with coordinates, radius and plot marker size, plus their cluster's size.
+
+    ``assignments`` is id, cluster_id; ``points`` is id, x, y, radius.
+    Columns: cluster_id, id, x, y, radius, size (marker), members.
+    """
+    j = assignments.join(points.select("id", "x", "y", "radius"), "id")
+    counts = j.groupBy("cluster_id").agg(F.count("*").alias("members"))
+    return j.join(counts, "cluster_id").select(
+        "cluster_id", "id", "x", "y", "radius", marker_size("radius").alias("size"), "members"
+    )
+
+
 # --------------------------------------------------------------------------- store sites
 
 

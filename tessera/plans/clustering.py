@@ -7,7 +7,6 @@ otherwise.
 
 from __future__ import annotations
 
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -327,9 +326,4 @@ def union_centers(spark: SparkSession, base_dir: str, set_a: str | None = None,
     cs = ctx.t.center_sets.select("center_set", "center_id", "x", "y")
     a = cs.where(F.col("center_set") == F.lit(set_a))
     b = cs.where(F.col("center_set") == F.lit(set_b))
-    return (
-        a.unionByName(b)
-        .groupBy("x", "y")
-        .agg(F.min("center_id").alias("center_id"), F.count("*").alias("copies"))
-        .select("center_id", "x", "y", "copies")
-    )
+    return K.union_centers(a, b)

@@ -61,3 +61,27 @@ def test_locations_csv_with_dotted_names(spark, scratch_dir):
     schema = T.StructType([T.StructField("properties.subDivision", T.StringType()), T.StructField("geometry.coordinates", T.StringType())])
     row = C.read_locations_csv(spark, path, schema).select(F.col("`geometry.coordinates`")).first()
     assert row[0] == "[-120.5, 36.25]"
+
+
+def test_number_rows_in_coordinate_order(spark):
+    rows = [(3.0, 1.0), (1.0, 5.0), (1.0, 2.0), (2.0, 2.0), (1.0, 2.0)]
+    df = spark.createDataFrame(rows, "x double, y double").repartition(3)
+    got = sorted((r.id, r.x, r.y) for r in C.number_rows(df).collect())
+    assert [g[0] for g in got] == [0, 1, 2, 3, 4]
+    assert [(g[1], g[2]) for g in got] == sorted(rows)
+
+
+def test_small_operators(spark):
+    from tessera.operators.edges import edge_endpoints
+    from tessera.operators.kmeans import union_centers
+    from tessera.operators.points import cluster_members
+
+    e = spark.createDataFrame([(1, 2, 0.5)], "src bigint, dst bigint, w double")
+    assert sorted((r.side, r.vertex) for r in edge_endpoints(e).collect()) == [(0, 1), (1, 2)]
+    a = spark.createDataFrame([(5, 0.0, 0.0), (6, 1.0, 1.0)], "center_id bigint, x double, y double")
+    b = spark.createDataFrame([(2, 1.0, 1.0)], "center_id bigint, x double, y double")
+    assert sorted(tuple(r) for r in union_centers(a, b).collect()) == [(2, 1.0, 1.0, 2), (5, 0.0, 0.0, 1)]
+    assign = spark.createDataFrame([(1, 1), (2, 1)], "id bigint, cluster_id bigint")
+    pts = spark.createDataFrame([(1, 0.0, 0.0, 0.0), (2, 1.0, 1.0, 0.5)], "id bigint, x double, y double, radius double")
+    got = sorted((r.id, r.size, r.members) for r in cluster_members(assign, pts).collect())
+    assert got == [(1, 50.0, 2), (2, 200.0, 2)]
