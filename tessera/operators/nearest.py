@@ -68,7 +68,10 @@ def assign_nearest(
     id_type = centers.schema[cid].dataType
     n = c.count()
     if strategy is None:
-        strategy = "unrolled" if n <= UNROLL_LIMIT else ("broadcast" if n <= BROADCAST_LIMIT else "grid")
+        if n > BROADCAST_LIMIT:
+            strategy = "grid"
+        else:
+            strategy = "unrolled" if n <= UNROLL_LIMIT else "broadcast"
     if n == 0:
         return points.withColumn(out_id, F.lit(None).cast(id_type)).withColumn(out_d2, F.lit(None).cast("double"))
     if strategy == "grid":

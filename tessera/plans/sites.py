@@ -171,8 +171,8 @@ def score_center_sets_against_sites(spark: SparkSession, base_dir: str, region:
     sites = ca_sites(ctx.t, region)
     n_sites = sites.count()
     if n_sites > N.BROADCAST_LIMIT:
-        raise ValueError("too many sites to broadcast for scoring")
-    rows = sites.orderBy("id").collect()
+        return _score_sets_distributed(ctx, sites)
+    rows = sorted(sites.collect(), key=lambda r: r["id"])
     arrays = (
         np.array([r["id"] for r in rows], dtype=np.int64),
         np.array([r["x"] for r in rows], dtype=np.float64),
@@ -184,6 +184,27 @@ def score_center_sets_against_sites(spark: SparkSession, base_dir: str, region:
     return housing.unionByName(baseline).groupBy("center_set").applyInPandas(_score_group(bc), _SCORE_SCHEMA)
 
 
+def _score_sets_distributed(ctx: JobContext, sites: DataFrame) -> DataFrame:
+    """Scoring when the sites are too many to ship to every task.
+
+    Each center set (and the baseline) is scored with the distributed
+    operators: grid nearest-neighbour joins for the Hausdorff distances and
+    block-pair joins for the distance sum. One pass per set; the set names
+    are one row each.
+    """
+    housing = ctx.t.center_sets.where(F.col("dataset") == "housing")
+    names = sorted(r["center_set"] for r in housing.select("center_set").distinct().collect())
+    parts = []
+    for name in names:
+        c = housing.where(F.col("center_set") == F.lit(name)).select(F.col("center_id").alias("id"), "x", "y")
+        parts.append(_score_row(c, sites).select(F.lit(name).alias("center_set"), "k", "to_sites", "from_sites", "distance_sum"))
+    parts.append(_score_row(sites, sites).select(F.lit("sites").alias("center_set"), "k", "to_sites", "from_sites", "distance_sum"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("center_set", F.col("k").cast("bigint").alias("k"), "to_sites", "from_sites", "distance_sum")
+
+
 _PAIR_SCHEMA = T.StructType(
     [
         T.StructField("dataset", T.StringType()),

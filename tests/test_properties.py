@@ -180,3 +180,16 @@ def test_grouped_kmeans_matches_single_runs(spark):
         for g, w in zip(got, want):
             assert g[1] == pytest.approx(w[1], abs=1e-9) and g[2] == pytest.approx(w[2], abs=1e-9)
         assert sum(g[3] for g in got) == 400
+
+
+def test_site_scoring_fallback_matches_broadcast_path(spark, monkeypatch):
+    from tessera.operators import nearest as N
+    from tessera.plans import sites as S
+
+    folder = os.path.join(data_root(), "sf0.001")
+    want = sorted(tuple(r) for r in S.score_center_sets_against_sites(spark, folder).collect())
+    monkeypatch.setattr(N, "BROADCAST_LIMIT", 1)
+    got = sorted(tuple(r) for r in S.score_center_sets_against_sites(spark, folder).collect())
+    assert [g[:2] for g in got] == [w[:2] for w in want]
+    for g, w in zip(got, want):
+        assert g[2:] == pytest.approx(w[2:], rel=1e-9)
