@@ -197,7 +197,7 @@ def _assign_grid(points, c: DataFrame, pid, px, py, out_id, out_d2) -> DataFrame
 
 def clustering_cost(points: DataFrame, centers: DataFrame, weighting: str = "min", **kw) -> DataFrame:
     """One row (cost, points): sum of squared distance to the nearest center ("min")
-    or to every center ("sum", the quantity the original seeding code computed)."""
+    or to every center ("sum", the summed seeding weight)."""
     if weighting == "min":
         a = assign_nearest(points, centers, **kw)
         return a.agg(F.sum("d2").alias("cost"), F.count("*").alias("points"))
