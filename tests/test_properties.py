@@ -193,3 +193,18 @@ def test_site_scoring_fallback_matches_broadcast_path(spark, monkeypatch):
     assert [g[:2] for g in got] == [w[:2] for w in want]
     for g, w in zip(got, want):
         assert g[2:] == pytest.approx(w[2:], rel=1e-9)
+
+
+def test_blocked_tree_on_demand_locations_equals_one_block(spark):
+    from tessera.operators.kernels import prim_block
+    from tessera.operators.points import prepare_demand_points
+
+    folder = os.path.join(data_root(), "sf0.001")
+    locs = prepare_demand_points(spark.read.parquet(f"{folder}/demand_blocks.parquet")).select(
+        "id", F.col("lat").alias("x"), F.col("lon").alias("y")
+    )
+    rows = sorted((r.id, r.x, r.y) for r in locs.collect())
+    s, d, w = prim_block(np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), np.array([r[2] for r in rows]))
+    want = sorted(zip(s.tolist(), d.tolist(), w.tolist()))
+    got = sorted((r.src, r.dst, r.w) for r in G.euclidean_mst(locs, block_size=60, budget=300).collect())
+    assert got == want
