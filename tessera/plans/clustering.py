@@ -60,7 +60,19 @@ def clustering_cost_per_center_set(spark: SparkSession, base_dir: str) -> DataFr
     n_sets = sets.count()
     set_side = F.broadcast(sets.select("center_set", "dataset")) if n_sets <= N.BROADCAST_LIMIT else sets
     per_set = pts.join(set_side, "dataset")
-    a = N.assign_nearest_grouped(per_set, cs, "center_set")
+    if cs.count() <= N.BROADCAST_LIMIT:
+        a = N.assign_nearest_grouped(per_set, cs, "center_set")
+    else:
+        # Too many centers to ship at once: assign set by set, each with the
+        # strategy its own size allows (the grid join beyond the limit).
+        parts = []
+        for row in sets.select("center_set").collect():
+            name = row["center_set"]
+            mine = per_set.where(F.col("center_set") == F.lit(name))
+            parts.append(N.assign_nearest(mine, cs.where(F.col("center_set") == F.lit(name))))
+        a = parts[0]
+        for part in parts[1:]:
+            a = a.unionByName(part)
     agg = a.groupBy("center_set").agg(
         F.sum("d2").alias("cost"), F.count("*").alias("points"), F.count_distinct("cluster_no").alias("used")
     )

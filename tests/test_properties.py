@@ -208,3 +208,16 @@ def test_blocked_tree_on_demand_locations_equals_one_block(spark):
     want = sorted(zip(s.tolist(), d.tolist(), w.tolist()))
     got = sorted((r.src, r.dst, r.w) for r in G.euclidean_mst(locs, block_size=60, budget=300).collect())
     assert got == want
+
+
+def test_cost_per_center_set_fallback_matches(spark, monkeypatch):
+    from tessera.operators import nearest as N
+    from tessera.plans import clustering as CL
+
+    folder = os.path.join(data_root(), "sf0.001")
+    want = sorted(tuple(r) for r in CL.clustering_cost_per_center_set(spark, folder).collect())
+    monkeypatch.setattr(N, "BROADCAST_LIMIT", 5)
+    got = sorted(tuple(r) for r in CL.clustering_cost_per_center_set(spark, folder).collect())
+    assert [g[:3] + g[4:] for g in got] == [w[:3] + w[4:] for w in want]
+    for g, w in zip(got, want):
+        assert g[3] == pytest.approx(w[3], rel=1e-9)
