@@ -284,11 +284,20 @@ def _single_linkage_per_dataset(ctx: JobContext, k_by_dataset: DataFrame) -> Dat
     """
     clean = _clean(ctx, None).edges.join(k_by_dataset.select("dataset"), "dataset", "left_semi")
     forest = G.minimum_spanning_forest(clean.select("src", "dst", "w"), state=ctx.state("forest_all"))
-    tagged = forest.join(clean.select("dataset", "src", "dst"), ["src", "dst"]).join(k_by_dataset, "dataset")
-    rank = F.row_number().over(
-        Window.partitionBy("dataset").orderBy(F.desc("w"), F.desc("src"), F.desc("dst"))
+    tagged = forest.join(clean.select("dataset", "src", "dst"), ["src", "dst"]).join(
+        F.broadcast(k_by_dataset), "dataset"
     )
-    kept = tagged.withColumn("_r", rank).where(F.col("_r") >= F.col("k")).select("src", "dst", "w")
+    # The k-1 heaviest edges per dataset, ranked first within each input
+    # partition and then among those few survivors, so no window holds a
+    # whole dataset's forest.
+    order = (F.desc("w"), F.desc("src"), F.desc("dst"))
+    local = tagged.withColumn("_p", F.spark_partition_id()).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("dataset", "_p").orderBy(*order))
+    ).where(F.col("_r") < F.col("k"))
+    cut = local.withColumn("_r2", F.row_number().over(Window.partitionBy("dataset").orderBy(*order))).where(
+        F.col("_r2") < F.col("k")
+    )
+    kept = tagged.join(cut.select("src", "dst"), ["src", "dst"], "left_anti").select("src", "dst", "w")
     verts = P.valid_points(ctx.t.point_sets).join(k_by_dataset.select("dataset"), "dataset", "left_semi")
     comp = G.connected_components(verts, kept)
     return verts.join(comp, "id").select("dataset", "id", F.col("component").alias("cluster_id"))
