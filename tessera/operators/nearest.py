@@ -203,37 +203,24 @@ def clustering_cost(points: DataFrame, centers: DataFrame, weighting: str = "min
         return a.agg(F.sum("d2").alias("cost"), F.count("*").alias("points"))
     if weighting != "sum":
         raise ValueError("weighting must be 'min' or 'sum'")
-    # The sum over all centers expands exactly per point; it needs the center
-    # count and the centers' coordinate sums, both single numbers.
+    # Summed over all centers: sum_c |p - c|^2 = n |p - m|^2 + sum_c |c - m|^2
+    # around the centers' mean m, so the centers reduce to four numbers and
+    # any number of them works without shipping them to the tasks.
     cid = kw.get("cid", "cluster_no")
     cx, cy = kw.get("cx", "x"), kw.get("cy", "y")
     px, py = kw.get("px", "x"), kw.get("py", "y")
     c = _centers_frame(centers, cid, cx, cy)
-    rows = c.orderBy("_cid").collect() if c.count() <= BROADCAST_LIMIT else None
-    if rows is None:
-        raise ValueError("too many centers for the summed cost")
-    xs = np.array([r["_cx"] for r in rows], dtype=np.float64)
-    ys = np.array([r["_cy"] for r in rows], dtype=np.float64)
-    bc = points.sparkSession.sparkContext.broadcast((xs, ys))
-    schema = T.StructType([T.StructField("cost", T.DoubleType()), T.StructField("points", T.LongType())])
-
-    def part(batches):
-        cxs, cys = bc.value
-        total, count = 0.0, 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            p_x = pdf[px].to_numpy(dtype=np.float64)
-            p_y = pdf[py].to_numpy(dtype=np.float64)
-            step = max(1, _CHUNK_CELLS // max(1, len(cxs)))
-            for s in range(0, len(p_x), step):
-                total += float(np_sq_dist(p_x[s : s + step], p_y[s : s + step], cxs, cys).sum())
-            count += len(p_x)
-        yield pd.DataFrame({"cost": [total], "points": [count]})
-
-    return points.select(px, py).mapInPandas(part, schema).agg(
-        F.sum("cost").alias("cost"), F.sum("points").cast("bigint").alias("points")
-    )
+    m = c.agg(F.count("*").alias("n"), F.avg("_cx").alias("mx"), F.avg("_cy").alias("my")).first()
+    n, mx, my = int(m["n"]), m["mx"], m["my"]
+    if n == 0:
+        return points.agg(F.lit(0.0).alias("cost"), F.count("*").alias("points"))
+    ddx = F.col("_cx") - F.lit(mx)
+    ddy = F.col("_cy") - F.lit(my)
+    spread = c.agg(F.sum(ddx * ddx + ddy * ddy)).first()[0]
+    dx = F.col(px) - F.lit(mx)
+    dy = F.col(py) - F.lit(my)
+    per_point = F.lit(float(n)) * (dx * dx + dy * dy) + F.lit(float(spread))
+    return points.agg(F.sum(per_point).alias("cost"), F.count("*").alias("points"))
 
 
 def center_weights(points: DataFrame, centers: DataFrame, *, cid="cluster_no", cx="x", cy="y", **kw) -> DataFrame:
