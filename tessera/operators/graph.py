@@ -141,7 +141,9 @@ def connected_components(
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """Converged when every edge points at a vertex that is itself a root."""
+    """Converged when every edge points at a vertex that is itself a root, and no vertex has two roots."""
+    if not e.groupBy("v").count().where("count > 1").isEmpty():
+        return False
     roots = e.select(F.col("u").alias("r")).distinct()
     non_root_centers = roots.join(e.select(F.col("v").alias("r")), "r", "left_semi")
     return non_root_centers.isEmpty()
