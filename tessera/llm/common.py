@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
@@ -12,7 +12,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
 #: Rows of (key, flag) size that may be broadcast; larger sides are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -30,6 +30,21 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def word_hashes(text: Column) -> Column:
+    """The words of a text as 64-bit hashes."""
+    return F.transform(words(text), lambda w: F.xxhash64(w))
+
+
+def doubled(windows: Column, width: int) -> Column:
+    """Hashes of all windows of ``2 * width`` words, given those of ``width`` words."""
+
+    def joined(w: Column) -> Column:
+        left = F.greatest(F.size(w) - width, F.lit(0))
+        return F.zip_with(F.slice(w, 1, left), F.slice(w, width + 1, left), lambda a, b: F.xxhash64(a, b))
+
+    return let(windows, joined)
+
+
 def small_side(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if it is counted to be small, else unchanged.
 
@@ -64,8 +79,6 @@ def running_totals(df: DataFrame, order: list[str], value: str, partitions: int
         shifts.append((p["_part"], rank, total))
         rank, total = rank + p["rows"], total + p["total"]
     shift = spark.createDataFrame(shifts, "_part bigint, _rank bigint, _total bigint")
-    from pyspark.sql import Window
-
     earlier = Window.partitionBy("_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
     return (
         placed.withColumn("_before", F.coalesce(F.sum(value).over(earlier), F.lit(0)))

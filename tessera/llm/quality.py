@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import let, read_table, small_side, words
+from tessera.llm.common import doubled, let, read_table, small_side, word_hashes
 
 BUCKETS = 16384
 #: Imaginary n-grams per bucket and side, so that rare buckets say little.
@@ -29,21 +29,6 @@ SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\x0b\x0c\r"
 
 
-def word_hashes(text: Column) -> Column:
-    """The words of a text as 64-bit hashes."""
-    return F.transform(words(text), lambda w: F.xxhash64(w))
-
-
-def doubled(windows: Column, width: int) -> Column:
-    """Hashes of all windows of ``2 * width`` words, given those of ``width`` words."""
-
-    def joined(w: Column) -> Column:
-        left = F.greatest(F.size(w) - width, F.lit(0))
-        return F.zip_with(F.slice(w, 1, left), F.slice(w, width + 1, left), lambda a, b: F.xxhash64(a, b))
-
-    return let(windows, joined)
-
-
 def _bucket(ngram: Column, buckets: int) -> Column:
     return F.pmod(ngram, F.lit(buckets)).cast("int")
 
