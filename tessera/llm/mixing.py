@@ -157,7 +157,7 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
 def take_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it."""
     mix = mix_sources(docs, seed).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies"
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("copies").alias("_copies")
     )
     size = F.size(words(F.col("text")))
     same = (
@@ -165,8 +165,8 @@ def take_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
         & F.col("source").eqNullSafe(F.col("_source"))
         & (size == F.col("_size"))
     )
-    taken = docs.join(small_side(mix.where("copies > 0")), same)
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
+    taken = docs.join(small_side(mix.where("_copies > 0")), same)
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)
 
 
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:

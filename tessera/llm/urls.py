@@ -104,7 +104,10 @@ def best_cut(scored: DataFrame) -> float:
         return float("-inf")
     blocked_below = table[False].cumsum() / table[False].sum()
     allowed_above = 1 - table[True].cumsum() / table[True].sum()
-    return float((blocked_below + allowed_above).idxmax()) + 0.005
+    hits, at = (blocked_below + allowed_above).to_numpy(), table.index.to_numpy()
+    best = np.flatnonzero(hits >= hits.max() - 1e-12)
+    # The middle of the gap between both sides, if one lies above the best cut.
+    return float((at[best[0]] + at[min(best[-1] + 1, len(at) - 1)]) / 2)
 
 
 def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
