@@ -139,18 +139,17 @@ def edge_endpoints(edges: DataFrame) -> DataFrame:
     ).select("src", "dst", "side", "vertex", "w")
 
 
-def vertex_degrees(clean_edges: DataFrame, points: DataFrame) -> DataFrame:
-    """Per valid point of every dataset with edges: degree, min_w and max_w.
+def vertex_degrees(clean_edges: DataFrame, points: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Per valid point of every dataset in ``datasets``: degree, min_w and max_w.
 
     ``clean_edges`` has dataset, src, dst, w; ``points`` has dataset, id.
     Points without edges get degree 0 and null weights.
     """
-    ends = clean_edges.select("dataset", F.posexplode(F.array("src", "dst")).alias("side", "point_id"), "w")
+    ends = clean_edges.select("dataset", F.explode(F.array("src", "dst")).alias("point_id"), "w")
     deg = ends.groupBy("dataset", "point_id").agg(
         F.count("*").alias("degree"), F.min("w").alias("min_w"), F.max("w").alias("max_w")
     )
-    with_edges = clean_edges.select("dataset").distinct()
-    verts = points.select("dataset", F.col("id").alias("point_id")).join(with_edges, "dataset", "left_semi")
+    verts = points.select("dataset", F.col("id").alias("point_id")).join(datasets, "dataset", "left_semi")
     return verts.join(deg, ["dataset", "point_id"], "left").select(
         "dataset", "point_id", F.coalesce("degree", F.lit(0)).alias("degree"), "min_w", "max_w"
     )

@@ -14,12 +14,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import job_key, run_id, work_path
-from tessera.sources.tables import Tables
+from tessera.session import cut_lineage, data_version, job_key, run_id, work_path
+from tessera.sources.tables import SCHEMAS, Tables, table_path
 from tessera.state import LoopState
 
 log = logging.getLogger("tessera")
@@ -50,10 +49,12 @@ class JobContext:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def state(self, name: str, *extra: object) -> LoopState:
-        return LoopState(self.spark, f"{self.job}.{name}", (self.base_dir,) + tuple(self.params) + extra)
+        """Loop state of this job over the tables as they are now; changed tables start afresh."""
+        version = tuple(data_version(self.spark, table_path(self.base_dir, t)) for t in sorted(SCHEMAS))
+        return LoopState(self.spark, f"{self.job}.{name}", (self.base_dir, version) + tuple(self.params) + extra)
 
     def report(self, **values: object) -> None:
         log.info("%s %s", self.job, values)
@@ -127,8 +128,5 @@ def ca_sites(t: Tables, region: str = "CA") -> DataFrame:
     from tessera.operators.points import prepare_site_points
 
     sites, _ = prepare_site_points(t.store_sites, region)
-    # Jobs count, collect and join the sites; keep them once (identical plans
-    # share one cache entry across jobs).
-    return sites.select(F.col("site_id").alias("id"), F.col("lat").alias("x"), F.col("lon").alias("y")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    # Jobs count, collect and join the sites; each job prepares them once, from the table as it is then.
+    return cut_lineage(sites.select(F.col("site_id").alias("id"), F.col("lat").alias("x"), F.col("lon").alias("y")))

@@ -64,7 +64,7 @@ def edge_weight_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def vertex_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct neighbours and weight range per point of every dataset with edges."""
     ctx = JobContext(spark, base_dir, "vertex_degrees")
-    return E.vertex_degrees(_clean(ctx, None).edges, _vertices(ctx, None))
+    return E.vertex_degrees(_clean(ctx, None).edges, _vertices(ctx, None), ctx.t.graph_edges.select("dataset"))
 
 
 def edge_stats_per_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,10 +177,10 @@ def component_size_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.count("*").alias("size"))
     )
     with_edges = ctx.t.graph_edges.select("dataset").distinct()
-    sizes = sizes.join(with_edges, "dataset", "left_semi")
-    return sizes.groupBy("dataset").agg(
-        F.sum("size").cast("bigint").alias("vertices"),
-        F.count("*").alias("components"),
+    # A dataset without any valid point has no component, but still a row.
+    return with_edges.join(sizes, "dataset", "left").groupBy("dataset").agg(
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("vertices"),
+        F.count("size").alias("components"),
         F.count(F.when(F.col("size") == 1, 1)).alias("singletons"),
         F.max("size").alias("largest"),
         F.min(F.struct((-F.col("size")).alias("ns"), F.col("component").alias("c")))["c"].alias("largest_id"),
@@ -338,7 +338,7 @@ def shape_recovery_purity(spark: SparkSession, base_dir: str) -> DataFrame:
     verts = P.valid_points(ctx.t.point_sets)
     with_edges = ctx.t.graph_edges.select("dataset").distinct()
     k_by_dataset = (
-        verts.join(with_edges, "dataset", "left_semi")
+        with_edges.join(verts, "dataset", "left")
         .groupBy("dataset")
         .agg(F.count_distinct("label").cast("int").alias("k"))
     )
@@ -349,12 +349,12 @@ def shape_recovery_purity(spark: SparkSession, base_dir: str) -> DataFrame:
     return (
         per_cluster.groupBy("dataset")
         .agg(F.count("*").alias("clusters"), F.sum("majority").alias("maj"), F.sum("size").alias("points"))
-        .join(k_by_dataset, "dataset")
+        .join(k_by_dataset, "dataset", "right")
         .select(
             "dataset",
             "k",
-            "clusters",
+            F.coalesce("clusters", F.lit(0)).cast("bigint").alias("clusters"),
             (F.col("maj") / F.col("points")).alias("purity"),
-            F.col("points").cast("bigint").alias("points"),
+            F.coalesce("points", F.lit(0)).cast("bigint").alias("points"),
         )
     )

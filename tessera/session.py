@@ -80,6 +80,17 @@ def hadoop_list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def data_version(spark: SparkSession, path: str) -> tuple:
+    """Changes whenever the files at ``path`` are replaced, added to or removed: size, count and time of change."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return ()
+    held = fs.getContentSummary(p)
+    return held.getLength(), held.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
+
 def hadoop_delete(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     jvm = spark.sparkContext._jvm
