@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geometry import dist, is_finite
 from tessera.operators.points import valid_points
+from tessera.session import cut_lineage
 
 
 @dataclass
@@ -70,7 +71,8 @@ def resolve_edges(graph_edges: DataFrame, point_sets: DataFrame, dataset: str |
         .when(~is_finite("w") | (F.col("w") < 0), F.lit("bad_weight"))
         .when(F.col("a").isNull() | F.col("b").isNull(), F.lit("unresolved_endpoint"))
     )
-    j = j.select("dataset", "edge_id", "w", "a", "b", reason.alias("reason"))
+    # All three results come from these rows; kept, the endpoints are looked up once.
+    j = cut_lineage(j.select("dataset", "edge_id", "w", "a", "b", reason.alias("reason")))
     quarantine = j.where(F.col("reason").isNotNull()).select("dataset", "edge_id", "reason")
     usable = j.where(F.col("reason").isNull())
     loops = usable.where(F.col("a") == F.col("b")).select(

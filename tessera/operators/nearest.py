@@ -20,6 +20,7 @@ physical strategies from the number of centers, which it counts first:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -259,13 +260,21 @@ def assign_nearest_grouped(
 ) -> DataFrame:
     """Nearest center within the point's own group (for example its center set).
 
-    All groups' centers together must fit the broadcast limit; they are
-    shipped once and every Arrow batch is scored group by group, so many
-    center sets are evaluated in a single pass over the points.
+    The centers are shipped to the tasks and every Arrow batch is scored group
+    by group, so many center sets are evaluated in a single pass over the
+    points. Centers beyond the broadcast limit are dealt, by group, to several
+    passes.
     """
-    n = centers.count()
-    if n > BROADCAST_LIMIT:
-        raise ValueError(f"{n} centers exceed the broadcast limit {BROADCAST_LIMIT}")
+    names = {"px": px, "py": py, "cid": cid, "cx": cx, "cy": cy, "out_id": out_id, "out_d2": out_d2}
+    passes = -(-centers.count() // BROADCAST_LIMIT)
+    if passes > 1:
+        turn = F.pmod(F.xxhash64(group), F.lit(passes))
+        parts = [_score_groups(points.where(turn == i), centers.where(turn == i), group, **names) for i in range(passes)]
+        return reduce(DataFrame.unionByName, parts)
+    return _score_groups(points, centers, group, **names)
+
+
+def _score_groups(points, centers, group, *, px, py, cid, cx, cy, out_id, out_d2) -> DataFrame:
     rows = centers.select(group, cid, cx, cy).orderBy(group, cid).collect()
     table: dict = {}
     for r in rows:

@@ -60,19 +60,7 @@ def clustering_cost_per_center_set(spark: SparkSession, base_dir: str) -> DataFr
     n_sets = sets.count()
     set_side = F.broadcast(sets.select("center_set", "dataset")) if n_sets <= N.BROADCAST_LIMIT else sets
     per_set = pts.join(set_side, "dataset")
-    if cs.count() <= N.BROADCAST_LIMIT:
-        a = N.assign_nearest_grouped(per_set, cs, "center_set")
-    else:
-        # Too many centers to ship at once: assign set by set, each with the
-        # strategy its own size allows (the grid join beyond the limit).
-        parts = []
-        for row in sets.select("center_set").collect():
-            name = row["center_set"]
-            mine = per_set.where(F.col("center_set") == F.lit(name))
-            parts.append(N.assign_nearest(mine, cs.where(F.col("center_set") == F.lit(name))))
-        a = parts[0]
-        for part in parts[1:]:
-            a = a.unionByName(part)
+    a = N.assign_nearest_grouped(per_set, cs, "center_set")
     agg = a.groupBy("center_set").agg(
         F.sum("d2").alias("cost"), F.count("*").alias("points"), F.count_distinct("cluster_no").alias("used")
     )
@@ -113,9 +101,9 @@ def lloyd_fixed_rounds(spark: SparkSession, base_dir: str, center_set: str | Non
         raise ValueError("rounds must be at least 1")
     ctx = JobContext(spark, base_dir, "lloyd_fixed_rounds", (center_set, rounds))
     name, centers, _, pts = _set(ctx, center_set)
-    res = K.lloyd(
-        pts, centers.select("cluster_no", "x", "y"), max_iter=rounds, fixed_rounds=True, state=ctx.state("lloyd", name)
-    )
+    state = ctx.state("lloyd", name)
+    res = K.lloyd(pts, centers.select("cluster_no", "x", "y"), max_iter=rounds, fixed_rounds=True, state=state)
+    state.finish()
     final = res.centers
     a = N.assign_nearest(pts, final.select("cluster_no", "x", "y"))
     sizes = a.groupBy("cluster_no").agg(F.count("*").alias("size"))
@@ -134,7 +122,9 @@ def lloyd(
     """Lloyd rounds from a saved set until no center moves more than tol, or max_iter."""
     ctx = JobContext(spark, base_dir, "lloyd", (center_set, tol, max_iter))
     name, centers, _, pts = _set(ctx, center_set)
-    res = K.lloyd(pts, centers.select("cluster_no", "x", "y"), max_iter=max_iter, tol=tol, state=ctx.state("lloyd", name))
+    state = ctx.state("lloyd", name)
+    res = K.lloyd(pts, centers.select("cluster_no", "x", "y"), max_iter=max_iter, tol=tol, state=state)
+    state.finish()
     ctx.report(center_set=name, rounds=res.rounds, converged=res.converged)
     return res.centers.select(
         "cluster_no", "x", "y", "size", F.lit(res.rounds).alias("rounds"), F.lit(res.converged).alias("converged")
@@ -179,9 +169,12 @@ def kmeans_parallel_candidates(
     ctx = JobContext(spark, base_dir, "kmeans_parallel_candidates", (dataset, k, oversampling, seed, weighting))
     dataset = dataset or largest_graph_dataset(ctx.t, leveled=False)
     pts = points_for_dataset(ctx.t, dataset)
-    return K.kmeans_parallel_candidates(
-        pts, k, oversampling=oversampling, seed=seed, weighting=weighting, state=ctx.state("seed", dataset)
+    state = ctx.state("seed", dataset)
+    candidates = K.kmeans_parallel_candidates(
+        pts, k, oversampling=oversampling, seed=seed, weighting=weighting, state=state
     )
+    state.finish()
+    return candidates
 
 
 def weighted_kmeans_plusplus(
@@ -201,11 +194,10 @@ def weighted_kmeans_plusplus(
 
 def _run_kmeans(ctx: JobContext, dataset: str, pts: DataFrame, k: int, oversampling: float, seed: int,
                 max_iter: int, tol: float):
-    res, elapsed = K.kmeans(
+    return K.kmeans(
         pts, k, oversampling=oversampling, seed=seed, max_iter=max_iter, tol=tol,
-        state_prefix=(ctx.job, ctx.base_dir, dataset),
+        state=lambda loop: ctx.state(loop, dataset),
     )
-    return res, elapsed
 
 
 def kmeans_job(
@@ -217,17 +209,23 @@ def kmeans_job(
     seed: int = 42,
     tol: float = 1e-9,
     max_iter: int = 300,
+    centers_path: str | None = None,
+    log_path: str | None = None,
 ) -> DataFrame:
-    """k-means|| seeding and Lloyd refinement; write the centers and append a run-log row."""
+    """k-means|| seeding and Lloyd refinement; write the centers and append a run-log row.
+
+    Centers go to ``centers_path``, a fresh folder if unset. The row is added to
+    the CSV log at ``log_path``; unless set, all runs over the same tables share one log.
+    """
     ctx = JobContext(spark, base_dir, "kmeans_job", (dataset, k, oversampling, seed, tol, max_iter))
     dataset = dataset or largest_graph_dataset(ctx.t, leveled=False)
     pts = points_for_dataset(ctx.t, dataset)
     res, elapsed = _run_kmeans(ctx, dataset, pts, k, oversampling, seed, max_iter, tol)
-    centers = ctx.write(res.centers.select("cluster_no", "x", "y"), "centers")
+    centers = ctx.write(res.centers.select("cluster_no", "x", "y"), "centers", path=centers_path)
     log_row = spark.createDataFrame([(dataset, int(elapsed), k)], "dataset string, runtime bigint, k int").select(
         "dataset", dataset_size("dataset").alias("n"), "runtime", "k", F.current_timestamp().alias("finished_at")
     )
-    C.append_run_log_csv(log_row, ctx.out("run_log"))
+    C.append_run_log_csv(log_row, log_path or ctx.run_log())
     ctx.report(dataset=dataset, k=k, rounds=res.rounds, converged=res.converged, runtime_ns=elapsed)
     return centers
 
@@ -264,15 +262,15 @@ _SWEEP_SCHEMA = T.StructType(
 
 def kmeans_k_sweep(
     spark: SparkSession, base_dir: str, ks: tuple[int, ...] = (50, 100, 250), seed: int = 42,
-    oversampling: float = 0.5, max_iter: int = 300, tol: float = 1e-9,
+    oversampling: float = 0.5, max_iter: int = 300, tol: float = 1e-9, log_path: str | None = None,
 ) -> DataFrame:
     """The benchmark sweep: k-means on every bulk point set at each k, timed and logged.
 
     All runs advance together (one pass over all runs' points per round). A
     run whose k exceeds the set's distinct locations is recorded as
-    ``too_few_points``. ``runtime`` is the wall time from the sweep's start
-    until that run's centers were final; every finished run appends one row to
-    the run log.
+    ``too_few_points``. ``runtime`` is the run's own share of the passes it took
+    part in; every finished run appends one row to the CSV log at ``log_path``,
+    unless set the log that all runs over the same tables share.
     """
     from tessera.operators.kmeans_grouped import kmeans_many
 
@@ -293,12 +291,12 @@ def kmeans_k_sweep(
     log_rows = out.where(F.col("status") == "ok").select(
         "dataset", "n", "runtime", "k", F.current_timestamp().alias("finished_at")
     )
-    C.append_run_log_csv(log_rows, ctx.out("run_log"))
+    C.append_run_log_csv(log_rows, log_path or ctx.run_log())
     return out
 
 
 def kmeans_shape_recovery(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """k-means at k = number of true groups on every bulk set, scored by label purity.
+    """k-means at k = number of true groups on every point set, scored by label purity.
 
     All sets are clustered together (one pass per round over all of them);
     purity is the share of points whose cluster's majority label is their own.
@@ -306,8 +304,7 @@ def kmeans_shape_recovery(spark: SparkSession, base_dir: str, seed: int = 42) ->
     from tessera.operators.kmeans_grouped import kmeans_many
 
     ctx = JobContext(spark, base_dir, "kmeans_shape_recovery", (seed,))
-    datasets = _bulk_datasets(ctx)
-    vp = valid_points(ctx.t.point_sets).where(F.col("dataset").isin(datasets)).withColumn("run", F.col("dataset"))
+    vp = valid_points(ctx.t.point_sets).withColumn("run", F.col("dataset"))
     ks = {r["run"]: int(r["k"]) for r in vp.groupBy("run").agg(F.count_distinct("label").alias("k")).collect()}
     res = kmeans_many(vp.select("run", "id", "x", "y"), ks, seed=seed)
     centers = spark.createDataFrame(

@@ -42,15 +42,21 @@ class JobContext:
         """A fresh output folder for this run."""
         return work_path(self.spark, "jobs", self.job, self.key, f"run={self.run}", name)
 
-    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Write ``df`` as Parquet to a fresh output folder and return it re-read."""
-        path = self.out(name)
+    def write(
+        self, df: DataFrame, name: str, partition_by: tuple[str, ...] = (), path: str | None = None
+    ) -> DataFrame:
+        """Write ``df`` as Parquet to ``path``, a fresh output folder if unset, and return it re-read."""
+        path = path or self.out(name)
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def run_log(self) -> str:
+        """The log that all k-means runs over this folder of tables append to."""
+        return work_path(self.spark, "run_log", job_key(self.base_dir))
+
     def state(self, name: str, *extra: object) -> LoopState:
         """Loop state of this job over the tables as they are now; changed tables start afresh."""
         version = tuple(data_version(self.spark, table_path(self.base_dir, t)) for t in sorted(SCHEMAS))

@@ -20,6 +20,7 @@ from tessera.operators import nearest as N
 from tessera.operators import setdist as SD
 from tessera.operators.points import demand_points, prepare_demand_points
 from tessera.plans.common import JobContext, ca_sites, center_set_frame, largest_center_set
+from tessera.session import cut_lineage
 
 
 def _center_points(ctx: JobContext, center_set: str | None) -> DataFrame:
@@ -48,7 +49,9 @@ def _nearest_site_by_location(ctx: JobContext, region: str) -> DataFrame:
         .agg(F.min("block_id").alias("id"))
     )
     a = N.assign_nearest(locs, sites, px="latitude", py="longitude", cid="id", out_id="site_id", out_d2="d2")
-    return a.select("latitude", "longitude", "site_id", F.sqrt("d2").alias("distance"))
+    near = cut_lineage(a.select("latitude", "longitude", "site_id", F.sqrt("d2").alias("distance")))
+    # Broadcast, the locations leave a place that holds many blocks in all the tasks that read it.
+    return F.broadcast(near) if near.count() <= N.BROADCAST_LIMIT else near
 
 
 def demand_nearest_site(spark: SparkSession, base_dir: str, region: str = "CA") -> DataFrame:
@@ -364,7 +367,7 @@ def site_plan_comparison(
     k = k or sites.count()
     sl_centers, _ = _single_linkage_centers(ctx, k)
     pts = demand_points(ctx.t.demand_blocks)
-    res, _ = K.kmeans(pts, k, seed=seed, state_prefix=(ctx.job, ctx.base_dir, "housing"))
+    res, _ = K.kmeans(pts, k, seed=seed, state=ctx.state)
     km_centers = ctx.write(res.centers.select(F.col("cluster_no").alias("id"), "x", "y"), "kmeans_centers")
     rows = [
         _score_row(sl_centers, sites).withColumn("method", F.lit("single_linkage")),

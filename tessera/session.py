@@ -91,6 +91,14 @@ def data_version(spark: SparkSession, path: str) -> tuple:
     return held.getLength(), held.getFileCount(), fs.getFileStatus(p).getModificationTime()
 
 
+def hadoop_write(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file to the file system that holds ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+
+
 def hadoop_delete(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     jvm = spark.sparkContext._jvm
