@@ -202,6 +202,32 @@ def prepare_site_points(store_sites: DataFrame, region: str = "CA") -> tuple[Dat
     return sites, quarantine
 
 
+def store_records(exported: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store records of every region from a locator export, as (stores, quarantine).
+
+    One row per site_id. Regions are trimmed and upper-cased, empty text becomes
+    null and all other text stays as it is. Records whose coordinates can't be
+    read are quarantined with the raw text.
+    """
+
+    def text(name: str) -> F.Column:
+        return F.nullif(F.col(name), F.lit("")).alias(name)
+
+    raw = F.col("`geometry.coordinates`")
+    rows = exported.dropDuplicates(["site_id"]).withColumn("p", parse_lonlat(raw))
+    readable = F.col("p.lat").isNotNull() & F.col("p.lon").isNotNull()
+    stores = rows.where(readable).select(
+        "site_id",
+        text("store_number"),
+        F.nullif(normalised_region("`properties.subDivision`"), F.lit("")).alias("region"),
+        *map(text, ("city", "address_line1", "postcode")),
+        "drive_thru",
+        "p.lat",
+        "p.lon",
+    )
+    return stores, rows.where(~readable).select("site_id", raw.alias("coordinates"))
+
+
 def site_region_validation(store_sites: DataFrame, subdivisions: DataFrame) -> DataFrame:
     """Status per site: no_region, no_coordinates, outside or ok."""
     sites = (

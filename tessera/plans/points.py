@@ -38,6 +38,18 @@ def prepare_site_points(spark: SparkSession, base_dir: str, region: str = "CA")
     return ctx.write(sites, "sites")
 
 
+def import_store_locator(spark: SparkSession, csv_path: str, stores_path: str | None = None) -> DataFrame:
+    """Store records of all regions from the locator's CSV export, written as a table.
+
+    The table goes to ``stores_path``, a fresh folder if unset; records with
+    unreadable coordinates are quarantined with their raw text.
+    """
+    ctx = JobContext(spark, csv_path, "import_store_locator")
+    stores, bad = P.store_records(C.read_locations_csv(spark, csv_path, C.STORE_LOCATOR_SCHEMA))
+    ctx.write(bad, "quarantine")
+    return ctx.write(stores, "stores", path=stores_path)
+
+
 def site_region_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Region code and location checks per site; non-ok rows go to a quarantine table."""
     ctx = JobContext(spark, base_dir, "site_region_validation")

@@ -123,6 +123,7 @@ def pairwise_distance_sum(
     return SD.pairwise_distance_sum(pick(set_a), pick(set_b))
 
 
+PART_CENTERS = 2000  # centers that one task scores against all sites
 _SCORE_SCHEMA = T.StructType(
     [
         T.StructField("center_set", T.StringType()),
@@ -134,16 +135,20 @@ _SCORE_SCHEMA = T.StructType(
 )
 
 
-def _score_group(sites_bc):
+def _score_part(sites_bc):
+    """Scores of one part of a set: every n-th center against all sites, every n-th site against all centers."""
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         sid, sx, sy = sites_bc.value
+        part = slice(int(pdf["part"].iloc[0]), None, int(pdf["parts"].iloc[0]))
         cid = pdf["center_id"].to_numpy(np.int64)
         order = np.argsort(cid, kind="stable")
         cx = pdf["x"].to_numpy(np.float64)[order]
         cy = pdf["y"].to_numpy(np.float64)[order]
         cid = cid[order]
+        _, d_from = N.nearest_numpy(sx[part], sy[part], cid, cx, cy)
+        cx, cy = cx[part], cy[part]
         _, d_to = N.nearest_numpy(cx, cy, sid, sx, sy)
-        _, d_from = N.nearest_numpy(sx, sy, cid, cx, cy)
         total = 0.0
         step = max(1, 4_000_000 // max(1, len(sx)))
         for s in range(0, len(cx), step):
@@ -153,9 +158,9 @@ def _score_group(sites_bc):
         return pd.DataFrame(
             {
                 "center_set": [pdf["center_set"].iloc[0]],
-                "k": [len(cid)],
+                "k": [len(cx)],
                 "to_sites": [float(np.sqrt(d_to.max()))],
-                "from_sites": [float(np.sqrt(d_from.max()))],
+                "from_sites": [float(np.sqrt(d_from.max(initial=0.0)))],
                 "distance_sum": [total],
             }
         )
@@ -166,9 +171,9 @@ def _score_group(sites_bc):
 def score_center_sets_against_sites(spark: SparkSession, base_dir: str, region: str = "CA") -> DataFrame:
     """Hausdorff distances and distance sum of every housing center set against the sites.
 
-    The sites are checked against the broadcast limit and shipped once; every
-    center set is one group scored in NumPy (a set holds k centers). A
-    baseline row 'sites' scores the sites against themselves.
+    The sites are checked against the broadcast limit and shipped once; center
+    sets are scored in NumPy, large ones in several parts. A baseline row
+    'sites' scores the sites against themselves.
     """
     ctx = JobContext(spark, base_dir, "score_center_sets_against_sites", (region,))
     sites = ca_sites(ctx.t, region)
@@ -184,7 +189,20 @@ def score_center_sets_against_sites(spark: SparkSession, base_dir: str, region:
     bc = spark.sparkContext.broadcast(arrays)
     housing = ctx.t.center_sets.where(F.col("dataset") == "housing").select("center_set", "center_id", "x", "y")
     baseline = sites.select(F.lit("sites").alias("center_set"), F.col("id").alias("center_id"), "x", "y")
-    return housing.unionByName(baseline).groupBy("center_set").applyInPandas(_score_group(bc), _SCORE_SCHEMA)
+    sets = housing.unionByName(baseline)
+    parts = sets.groupBy("center_set").agg(F.ceil(F.count("*") / PART_CENTERS).cast("int").alias("parts"))
+    dealt = sets.join(parts, "center_set").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return (
+        dealt.groupBy("center_set", "part")
+        .applyInPandas(_score_part(bc), _SCORE_SCHEMA)
+        .groupBy("center_set")
+        .agg(
+            F.sum("k").alias("k"),
+            F.max("to_sites").alias("to_sites"),
+            F.max("from_sites").alias("from_sites"),
+            F.sum("distance_sum").alias("distance_sum"),
+        )
+    )
 
 
 def _score_sets_distributed(ctx: JobContext, sites: DataFrame) -> DataFrame:
