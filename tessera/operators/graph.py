@@ -212,8 +212,8 @@ def minimum_spanning_forest(
     The result does not depend on ``budget``, which only bounds how many edges
     one task holds.
     """
-    if budget < 2:
-        raise ValueError("budget must be at least 2 edges")
+    if budget < 1:
+        raise ValueError("budget must be at least 1 edge")
     spark = edges.sparkSession
     # Counted first and reduced afterwards: keep the input once.
     e = edges.select("src", "dst", "w", F.col("src").alias("a"), F.col("dst").alias("b")).persist(

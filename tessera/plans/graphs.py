@@ -7,6 +7,8 @@ component rounds once over all of them, carrying the dataset name along.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tessera.operators import edges as E
 from tessera.operators import graph as G
 from tessera.operators import points as P
 from tessera.plans.common import JobContext, largest_graph_dataset
+from tessera.session import cut_lineage
 from tessera.sources import csv as C
 
 VISUAL_K = {  # clusters drawn per shape for the low, medium and high radius levels
@@ -139,6 +142,45 @@ def spanning_forest_all_datasets(spark: SparkSession, base_dir: str, budget: int
     )
 
 
+def forest_budget_invariance(
+    spark: SparkSession, base_dir: str, budgets: tuple[int, ...] = (200, 5000, 1_000_000)
+) -> DataFrame:
+    """Every dataset's spanning forest under several numbers of edges per task, which must all agree.
+
+    ``same_edges`` compares a forest with the one found under the largest budget.
+    """
+    ctx = JobContext(spark, base_dir, "forest_budget_invariance", tuple(budgets))
+    clean = _clean(ctx, None).edges
+    found = [
+        G.minimum_spanning_forest(clean.select("src", "dst", "w"), budget=b).withColumn("budget", F.lit(b).cast("long"))
+        for b in sorted(set(budgets))
+    ]
+    forests = cut_lineage(reduce(DataFrame.unionByName, found).join(clean.select("dataset", "src", "dst"), ["src", "dst"]))
+    largest = forests.where(F.col("budget") == max(budgets))
+    sizes = largest.groupBy("dataset").agg(F.count("*").alias("_size"))
+    weight = F.sum(F.col("w").cast("decimal(30,18)")).cast("double")  # the same in any order
+    per = (
+        forests.join(largest.select("src", "dst", "w", F.lit(1).alias("_same")), ["src", "dst", "w"], "left")
+        .groupBy("dataset", "budget")
+        .agg(F.count("*").alias("forest_edges"), weight.alias("total_weight"), F.count("_same").alias("_shared"))
+        .join(sizes, "dataset", "left")
+    )
+    same = (F.col("_shared") == F.col("forest_edges")) & F.col("forest_edges").eqNullSafe(F.col("_size"))
+    each = F.explode(F.array(*(F.lit(b).cast("long") for b in sorted(set(budgets))))).alias("budget")
+    return (
+        ctx.t.graph_edges.select("dataset").distinct().select("dataset", each)
+        .join(per, ["dataset", "budget"], "left")
+        .join(sizes.withColumnRenamed("_size", "_wanted"), "dataset", "left")
+        .select(
+            "dataset",
+            "budget",
+            F.coalesce("forest_edges", F.lit(0)).alias("forest_edges"),
+            F.coalesce("total_weight", F.lit(0.0)).alias("total_weight"),
+            F.coalesce(same, F.col("_wanted").isNull()).alias("same_edges"),
+        )
+    )
+
+
 def export_forest_with_coordinates(
     spark: SparkSession, base_dir: str, dataset: str | None = None, budget: int = G.DEFAULT_BUDGET
 ) -> DataFrame:
