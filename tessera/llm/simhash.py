@@ -149,9 +149,10 @@ def near_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
+    """``doc_id, text_hash, fingerprint, component, component_id`` of every row of ``docs``.
 
-    ``component_id`` is the smallest ``doc_id`` that near links reach. Null and
+    ``component`` tells components apart; ``component_id`` is the smallest
+    ``doc_id`` that near links reach. Null and
     empty texts have fingerprint 0 and are linked like others. Repeated rows
     get equal results; a null ``doc_id`` never names a component unless no
     other row of it has one. Other columns are ignored.
@@ -163,20 +164,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     smallest = distinct.join(joined, "fingerprint")
     named = smallest.join(
         smallest.groupBy("component").agg(F.min("first").alias("component_id")), "component"
-    ).select("fingerprint", "component_id")
-    return own.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    ).select("fingerprint", "component", "component_id")
+    return own.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one row of each near-duplicate component: that of the smallest ``doc_id``."""
-    found = near_duplicates(docs, shingle_words, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    # Rows that repeat a doc_id with another text may lie in one component or in several.
-    first = found.groupBy("component_id").agg(F.min("text_hash").alias("_hash")).withColumnRenamed("component_id", "_id")
+    """``docs`` with one row of each near-duplicate component: that of the smallest ``doc_id``.
+
+    Rows that share a ``doc_id``, or have none, are told apart by their texts, so
+    each component keeps a row even if their ids are equal.
+    """
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_hash"))
+    first = (
+        near_duplicates(docs, shingle_words, radius)
+        .groupBy("component")
+        .agg(F.min_by(F.struct("doc_id", "text_hash"), order).alias("first"))
+        .select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
+    )
     keys = docs.withColumn("_text_hash", F.xxhash64("text"))
     kept = keys.join(
         first, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi"
     )
-    return kept.dropDuplicates(["doc_id"]).drop("_text_hash")
+    return kept.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
 
 
 def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

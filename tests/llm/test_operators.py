@@ -147,7 +147,13 @@ def test_near_duplicates_equal_all_pairs(spark, rows, docs):
     assert sorted((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in found) == expected
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c in expected})
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(first.values())
+
+
+def test_texts_without_an_id_are_no_duplicates_of_each_other(spark):
+    made = [(None, prose(1, 40)), (None, prose(2, 40)), (None, prose(2, 40)), (7, prose(3, 40)), (7, prose(4, 40))]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(made, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted({t for _, t in made})
 
 
 @pytest.mark.parametrize("spread", [6, 30])
