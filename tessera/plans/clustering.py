@@ -23,6 +23,7 @@ from tessera.plans.common import (
     largest_graph_dataset,
     points_for_dataset,
 )
+from tessera.session import cut_lineage
 from tessera.sources import csv as C
 
 
@@ -106,8 +107,9 @@ def lloyd_fixed_rounds(spark: SparkSession, base_dir: str, center_set: str | Non
     state.finish()
     final = res.centers
     a = N.assign_nearest(pts, final.select("cluster_no", "x", "y"))
-    sizes = a.groupBy("cluster_no").agg(F.count("*").alias("size"))
-    cost = a.agg(F.sum("d2").alias("cost"))
+    # One row per center, kept so that the points are assigned once.
+    sizes = cut_lineage(a.groupBy("cluster_no").agg(F.count("*").alias("size"), F.sum("d2").alias("part")))
+    cost = sizes.agg(F.sum("part").alias("cost"))
     return (
         final.select("cluster_no", "x", "y")
         .join(sizes, "cluster_no", "left")
