@@ -9,6 +9,7 @@ get bullets or numbers, and the cells of a table line up in columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 import pandas as pd
@@ -40,6 +41,8 @@ IMPLIED = {
     **dict.fromkeys(("tbody", "thead", "tfoot"), (_ROWS | {"tbody", "thead", "tfoot", "caption"}, {"table"})),
     "body": ({"head"}, set()),
 }
+#: Elements in which a tag that ends in a slash has no content, and the one that holds HTML again.
+FOREIGN, EMBEDDED = {"svg", "math"}, {"foreignobject"}
 #: Nested lists are indented up to this depth.
 INDENTED = 20
 
@@ -47,9 +50,15 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>?", re.S
 )
 _UNSEEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/][^\s/=]*+)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|\S*+))?")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def self_closed(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is not part of an attribute's value."""
+    return attributes.endswith("/") and all(a.end() < len(attributes) for a in _ATTRIBUTE.finditer(attributes))
+
+
 class Element:
     """An open element: ``parts`` are texts and, as numbers, the line breaks wanted between them."""
 
@@ -91,9 +100,15 @@ def _table(rows: list[list[str]]) -> str:
 def visible_text(page: str) -> str:
     """The text a reader of the page sees."""
     open_elements = [Element("", True, False)]
+    depths = defaultdict(list)  # of the open elements, by tag
+
+    def innermost(tags: set[str]) -> int:
+        """Depth of the innermost open element with one of the tags, or 0."""
+        return max((depths[t][-1] for t in tags if depths[t]), default=0)
 
     def close() -> None:
         e = open_elements.pop()
+        depths[e.tag].pop()
         if not e.shown:
             return
         parent = open_elements[-1]
@@ -135,9 +150,8 @@ def visible_text(page: str) -> str:
         at = tag.end()
         name = (tag[2] or "").lower()
         if tag[1]:
-            if any(e.tag == name for e in open_elements[-200:]):
-                while open_elements[-1].tag != name:
-                    close()
+            depth = innermost({name})
+            while depth and len(open_elements) > depth:
                 close()
         elif name == "br":
             add_to = open_elements[-1]
@@ -145,17 +159,17 @@ def visible_text(page: str) -> str:
                 add_to.parts.append("\n")
         elif name in VOID:
             open_elements[-1].parts.append(BREAKS.get(name, 0))
+        elif name and (name in FOREIGN or innermost(FOREIGN) > innermost(EMBEDDED)) and self_closed(tag[3]):
+            pass
         elif name:
             ends, keep = IMPLIED.get(name, (None, None))
             if ends is None and name in BREAKS:
                 ends, keep = {"p"}, {"table", "td", "th", "li", "button", "object"}
             if ends:
-                for depth in range(len(open_elements) - 1, max(0, len(open_elements) - 200), -1):
-                    if open_elements[depth].tag in keep:
-                        break
-                    if open_elements[depth].tag in ends:
-                        while len(open_elements) > depth:
-                            close()
+                kept = innermost(keep)
+                while (depth := innermost(ends)) > kept:
+                    while len(open_elements) > depth:
+                        close()
             above = open_elements[-1]
             shown = above.shown and name not in HIDDEN and not (tag[3] and _UNSEEN.search(tag[3]))
             if name in RAW:
@@ -164,6 +178,7 @@ def visible_text(page: str) -> str:
                     add(page[at : end.start()])
                 at = end.end()
             else:
+                depths[name].append(len(open_elements))
                 open_elements.append(Element(name, shown, above.pre or name == "pre"))
         tag = _TAG.search(page, at)
     add(page[at:])

@@ -311,6 +311,14 @@ def test_visible_text_keeps_the_layout():
     assert html.visible_text('<p style="display: none">x</p><p class="hidden-no">y') == "y"
 
 
+def test_end_tags_find_their_element_at_any_depth():
+    shapes = "<path d='M0 0'/>" * 300 + "<title/><g>" + "<circle r=1 />" * 300 + "</g>"
+    assert html.visible_text(f"<p>a<svg>{shapes}</svg>b") == "ab"
+    assert html.visible_text("<svg/>a<div/>b") == "a\nb"
+    assert html.visible_text("<div hidden>" + "<b>x" * 300 + "</div>after") == "after"
+    assert html.visible_text("<ul><li>" + "<i>" * 300 + "a<li>b</ul>") == "- a\n- b"
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     results = [
