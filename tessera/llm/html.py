@@ -49,7 +49,9 @@ INDENTED = 20
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>?", re.S
 )
-_UNSEEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+#: What the attributes of every hidden element hold somewhere.
+_CLUE = re.compile(r"hidden|none|collapse", re.I)
+_UNSEEN = re.compile(r"(?:^|;)\s*+(?:display\s*+:\s*+none|visibility\s*+:\s*+(?:hidden|collapse))\b", re.I)
 _ATTRIBUTE = re.compile(r"([^\s/][^\s/=]*+)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|\S*+))?")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -59,6 +61,16 @@ def self_closed(attributes: str) -> bool:
     return attributes.endswith("/") and all(a.end() < len(attributes) for a in _ATTRIBUTE.finditer(attributes))
 
 
+def hides(attributes: str) -> bool:
+    """Whether a start tag's attributes hide its element: by name, or by what its style says."""
+    if not _CLUE.search(attributes):
+        return False
+    values = {}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), value)  # a repeated attribute is ignored
+    return "hidden" in values or bool(_UNSEEN.search(unescape(values.get("style", "").strip("\"'"))))
+
+
 class Element:
     """An open element: ``parts`` are texts and, as numbers, the line breaks wanted between them."""
 
@@ -171,7 +183,7 @@ def visible_text(page: str) -> str:
                     while len(open_elements) > depth:
                         close()
             above = open_elements[-1]
-            shown = above.shown and name not in HIDDEN and not (tag[3] and _UNSEEN.search(tag[3]))
+            shown = above.shown and name not in HIDDEN and not hides(tag[3])
             if name in RAW:
                 end = re.compile(rf"</{name}\s*>|\Z", re.I).search(page, at)
                 if shown and name != "title":

@@ -319,6 +319,13 @@ def test_end_tags_find_their_element_at_any_depth():
     assert html.visible_text("<ul><li>" + "<i>" * 300 + "a<li>b</ul>") == "- a\n- b"
 
 
+def test_only_attributes_that_hide_an_element_hide_it():
+    for shown in ['title="a hidden gem"', 'aria-label="show hidden files"', 'class="menu hidden md:block"', "data-x='display:none'", "class=hidden"]:
+        assert html.visible_text(f"<div {shown}>text</div>") == "text"
+    for unseen in ["hidden", 'id="a"hidden', 'HIDDEN=""', "style=display:none", 'style="color: red; Visibility : hidden"']:
+        assert html.visible_text(f"<div {unseen}>text</div>") == ""
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     results = [
