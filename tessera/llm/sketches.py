@@ -3,7 +3,9 @@
 A text's sketch keeps a hash of five words if it lies below the threshold,
 whatever the text's length. So the sketch of joined texts is the union of their
 sketches, and the share of one sketch found in another estimates how much of
-the first text the second contains, even if one is far longer.
+the first text the second contains, even if one is far longer. A short text may
+have no hash below the threshold; its sketch holds all its hashes, and it is
+compared with all hashes of the other text.
 
 All text work is Spark SQL functions.
 """
@@ -16,7 +18,9 @@ from pyspark.sql import functions as F
 from tessera.llm.common import doubled, let, read_table, running_totals, small_side, word_hashes
 
 #: One in 2 ** KEEP_BITS hashes is kept.
-KEEP_BITS = 3
+KEEP_BITS = 2
+#: The texts that are compared, and the columns of their sketches.
+SKETCHED = {"text": "sketch", "edited": "edited_sketch", "next_text": "next_sketch"}
 
 
 def _shingles(h: Column) -> Column:
@@ -29,36 +33,51 @@ def _shingles(h: Column) -> Column:
     return let(doubled(doubled(h, 1), 2), five)
 
 
+def shingle_hashes(text: Column) -> Column:
+    """The hashes of all shingles of a text; one of one to four words is one shingle."""
+    return let(
+        word_hashes(text),
+        lambda h: F.when(F.size(h) >= 5, _shingles(h)).when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(h),
+    )
+
+
+def _is_low(x: Column, keep_bits: int) -> Column:
+    return (x >= 0) & (x < F.lit(1 << (64 - keep_bits)))
+
+
+def _kept(hashes: Column, keep_bits: int) -> Column:
+    """The hashes below the threshold, or all if there are none; distinct and in order."""
+    return let(
+        F.filter(hashes, lambda x: _is_low(x, keep_bits)),
+        lambda low: F.sort_array(F.array_distinct(F.when(F.size(low) > 0, low).otherwise(hashes))),
+    )
+
+
 def sketch(text: Column, keep_bits: int = KEEP_BITS) -> Column:
     """The kept shingle hashes of a text, distinct and in order.
 
-    A text of one to four words is one shingle. If no hash is below the threshold, the
-    smallest one is kept, so only a null text or one without words has an empty sketch.
+    If no hash is below the threshold, all are kept, so only a null text or one
+    without words has an empty sketch.
     """
-    limit = F.lit(1 << (64 - keep_bits))
+    return let(shingle_hashes(text), lambda hashes: _kept(hashes, keep_bits))
 
-    def kept(hashes: Column) -> Column:
-        below = F.filter(hashes, lambda x: (x >= 0) & (x < limit))
-        return let(
-            below,
-            lambda b: F.when(F.size(b) > 0, F.sort_array(F.array_distinct(b)))
-            .when(F.size(hashes) > 0, F.array(F.array_min(hashes)))
-            .otherwise(b),
-        )
 
-    def all_shingles(h: Column) -> Column:
-        return F.when(F.size(h) >= 5, _shingles(h)).when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(h)
+def merged(a: Column, b: Column, keep_bits: int = KEEP_BITS) -> Column:
+    """The sketch of two texts taken together, given their sketches."""
+    return let(F.array_union(a, b), lambda both: _kept(both, keep_bits))
 
-    return let(let(word_hashes(text), all_shingles), kept)
 
+def contained_in_text(a: Column, b: Column, text: Column, keep_bits: int = KEEP_BITS) -> Column:
+    """Estimated share of the text of sketch ``a`` that ``text``, whose sketch is ``b``, contains.
 
-def merged(a: Column, b: Column) -> Column:
-    """The sketch of two texts taken together."""
-    return F.sort_array(F.array_union(a, b))
+    If ``a`` holds all hashes of its text, the share is exact.
+    """
+    whole = ~_is_low(F.get(a, F.lit(0)), keep_bits)
+    return F.when(whole, contained(a, shingle_hashes(text))).otherwise(contained(a, b))
 
 
 def contained(a: Column, b: Column) -> Column:
-    """Estimated share of the text of sketch ``a`` that the text of sketch ``b`` contains; 1 for two empty ones."""
+    """Share of the hashes ``a`` that are among the hashes ``b``; 1 for two empty arrays."""
     return (
         F.when(F.size(a) > 0, F.size(F.array_intersect(a, b)) / F.size(a))
         .when(F.size(b) > 0, 0.0)
@@ -82,33 +101,33 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     hashed = F.xxhash64("text")
-    ids = rows.groupBy("doc_id").agg(
-        F.min(hashed).alias("text_hash"), F.max(F.floor(F.length("text") / 2)).alias("half")
-    )
-    ranked = running_totals(ids, ["doc_id"], "half")
+    ids = rows.groupBy("doc_id").agg(F.min(hashed).alias("text_hash"), F.count("*").alias("texts"))
+    ranked = running_totals(ids, ["doc_id"], "texts")
     n = ranked.count()
     before = ranked.select(
-        F.col("doc_id").alias("previous_id"), F.col("half").alias("wanted"), F.pmod(F.col("rank") + 1, F.lit(max(n, 1))).alias("rank")
+        F.col("doc_id").alias("previous_id"), F.pmod(F.col("rank") + 1, F.lit(max(n, 1))).alias("rank")
     )
     wanted = before.join(ranked, "rank").select(
-        "previous_id", "wanted", F.col("doc_id").alias("next_id"), F.col("text_hash").alias("next_hash")
+        "previous_id", F.col("doc_id").alias("next_id"), F.col("text_hash").alias("next_hash")
     )
-    heads = (
+
+    def key(name: str) -> list[Column]:
+        # Plain columns, missing ids included, so that texts dealt out for one step stay there for the next.
+        return [F.coalesce(name, F.lit(0)).alias("_id"), F.isnull(name).alias("_missing")]
+
+    successors = (
         rows.join(small_side(wanted), F.col("doc_id").eqNullSafe(F.col("next_id")) & (hashed == F.col("next_hash")))
-        .select(
-            "previous_id",
-            F.substring(F.col("text"), F.lit(1), F.col("wanted").cast("int")).alias("head"),
-            sketch(F.col("text")).alias("next_sketch"),
-        )
-        .dropDuplicates(["previous_id"])
+        .select(*key("previous_id"), F.col("text").alias("next_text"))
+        .dropDuplicates(["_id", "_missing"])
     )
     length = F.length("text")
     half = F.floor(length / 2).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), length - half), F.substring(F.col("head"), F.lit(1), half))
+    edited = F.concat(F.substring(F.col("text"), F.lit(1), length - half), F.substring(F.col("next_text"), F.lit(1), half))
     return (
-        rows.join(heads, F.col("doc_id").eqNullSafe(F.col("previous_id")))
-        .select("doc_id", "text", edited.alias("edited"), "next_sketch")
-        .select("*", sketch(F.col("text")).alias("sketch"), sketch(F.col("edited")).alias("edited_sketch"))
+        rows.select("*", *key("doc_id"))
+        .join(successors, ["_id", "_missing"])
+        .select("doc_id", "text", edited.alias("edited"), "next_text")
+        .select("*", *(sketch(F.col(t)).alias(s) for t, s in SKETCHED.items()))
     )
 
 
@@ -120,6 +139,6 @@ def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
         written(F.col("sketch")).alias("fingerprint"),
         written(F.col("edited_sketch")).alias("edited_fingerprint"),
-        contained(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        contained(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        contained_in_text(F.col("sketch"), F.col("edited_sketch"), F.col("edited")).alias("near_edited"),
+        contained_in_text(F.col("sketch"), F.col("next_sketch"), F.col("next_text")).alias("near_next"),
     )

@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tessera.llm import html, mixing, packing, privacy, quality, sharding, simhash, sketches, urls, warc
 
@@ -257,6 +258,18 @@ def test_sketches_estimate_containment(spark):
         assert found[i].edited == text[: len(text) - len(text) // 2] + after[: len(text) // 2]
 
 
+def test_short_texts_are_found_in_long_ones(spark):
+    long = prose(1, 2000).split()
+    short = [" ".join(long[40 * i : 40 * i + 5 + i % 4]) for i in range(40)]
+    rows = spark.createDataFrame([(s, " ".join(long)) for s in short], "a string, b string")
+    a, b = sketches.sketch(F.col("a")), sketches.sketch(F.col("b"))
+    found = rows.select(
+        sketches.contained_in_text(a, b, F.col("b")).alias("share"),
+        (sketches.merged(a, b) == b).alias("same"),
+    ).collect()
+    assert all(r.share == 1.0 and r.same for r in found)
+
+
 def test_packing_places_every_token_once(spark, rows, docs):
     from tokenizers import Tokenizer
 
