@@ -30,7 +30,9 @@ PATTERNS = {
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_+/=@.-])(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z])[A-Za-z0-9_+/=-]{20,}+(?![@.])",
+    # Runs joined by single dots are one match; a full stop after it is not part of it.
+    "secret": r"(?<![A-Za-z0-9_+/=@-])(?<![A-Za-z0-9_+/=-]\.)(?=[A-Za-z0-9_+/=.-]{20})(?=[A-Za-z_+/=.-]*+[0-9])"
+    r"(?=[0-9_+/=.-]*+[A-Za-z])[A-Za-z0-9_+/=-]++(?:\.[A-Za-z0-9_+/=-]++)*+(?!@)",
 }
 #: What a text must hold for a pattern to be tried.
 CLUES = {"email": "@", "ip": ".", "phone": "+"}
@@ -40,6 +42,10 @@ TELLING_WORDS = (
     "token key secret password passwd pwd auth bearer credential card account acct iban ssn passport licence license"
 ).split()
 PUBLIC_WORDS = "version release isbn issn doi page figure order commit revision checksum".split()
+#: A run of a dotted token that could be a secret by itself.
+_LONG_RUN = r"(?:^|\.)(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z])[A-Za-z0-9_+/=-]{20,}+"
+#: Dotted matches that are addresses, host names with or without a path, or file names.
+_NAME = r"^//|(?:^|[/=])(?:[A-Za-z0-9_-]++\.)++[a-z]{2,24}+(?:/|$)|\.[A-Za-z][A-Za-z0-9]{1,4}$"
 CONTEXT = 24
 LABELERS = 4
 FEATURES = (2, 8, 4, 3)  # how many values each classifier feature has
@@ -119,7 +125,8 @@ def _starts(found: Column, block: int = 256) -> Column:
 def _is_candidate(kind: str, before: Column, value: Column) -> Column:
     """Whether a match without a fixed rule is put to the vote: ``number`` or ``secret``."""
     if kind == "secret":
-        return F.lit(True)
+        dotted = value.contains(".")
+        return (F.length(value) >= 20) & (~dotted | (value.rlike(_LONG_RUN) & ~value.rlike(_NAME)))
     return F.length(_digits(value)).between(9, 19) & ~before.endswith("+")
 
 
@@ -215,7 +222,7 @@ def _accepted(model: list[list[float]], kind: str, before: Column, value: Column
 def _verdict(model: list[list[float]], kind: str, before: Column, value: Column) -> Column:
     """The kind of personal data that a match is, or null."""
     if kind == "secret":
-        return F.when(_accepted(model, kind, before, value), "secret")
+        return F.when(_is_candidate(kind, before, value) & _accepted(model, kind, before, value), "secret")
     found = F.when(_holds(kind, value), kind)
     if kind == "card":
         found = found.when(_is_candidate("number", before, value) & _accepted(model, "number", before, value), "number")

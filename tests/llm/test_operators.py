@@ -114,6 +114,27 @@ def test_personal_data_equals_a_plain_scan(spark):
     assert clean[7] is None and clean[6] == ""
 
 
+def test_secrets_before_full_stops_and_dotted_tokens_are_found(spark):
+    # All keys, tokens and addresses are made up for the test.
+    rng = np.random.default_rng(5)
+
+    def made(n):
+        return "A1b" + "".join(rng.choice(list("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghkmnpqrstuvwxyz23456789"), n - 3))
+
+    secrets = [made(20) for _ in range(20)] + [f"{made(20)}.{made(30)}.{made(43)}" for _ in range(20)]
+    names = [
+        "https://www.example.org/en/2024/some-long-path-5.",
+        "see archive-2024.example-host-17.org/a/long-path-to-page-12",
+        "the file IMG_20240304_123456789_HDR.jpg.",
+        "mail first.last1234567890abcdefgh@mail-host-1234567890.example.org.",
+    ]
+    texts = [f"The key is {s}. It is new." for s in secrets] + [f"token = {s}" for s in secrets] + names
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in privacy.redact(docs).orderBy("doc_id").collect()]
+    assert clean[:40] == ["The key is [SECRET]. It is new."] * 40 and clean[40:80] == ["token = [SECRET]"] * 40
+    assert clean[80:] == [*names[:3], "mail [EMAIL]."]
+
+
 def test_expectation_maximisation_recovers_reliabilities():
     rng = np.random.default_rng(1)
     truth = rng.random(4000) < 0.4
