@@ -20,6 +20,8 @@ SHARDS = 8
 DIMENSIONS = ("source", "lang", "n_chars")
 #: Bits per dimension: each column is cut into 2 ** BITS cells at most.
 BITS = 5
+#: Distinct strings of a column that may be broadcast; more are joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -48,14 +50,15 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def _number(name: str, kind: str) -> Column:
-    """A column as a number in the same order; strings by their first seven bytes, nulls first."""
-    if kind == "string":
-        head = F.rpad(F.hex(F.encode(F.substring(name, 1, 7), "UTF-8")), 14, "0")
-        value = F.conv(head, 16, 10).cast("double")
-    else:
-        value = F.col(name).cast("double")
-    return F.coalesce(value, F.lit(float("-inf")))
+def _numbered(docs: DataFrame, name: str, number: str) -> DataFrame:
+    """``docs`` with a column as a number in the same order, nulls first; strings by how many rows have a smaller one."""
+    if dict(docs.dtypes)[name] != "string":
+        return docs.withColumn(number, F.coalesce(F.col(name).cast("double"), F.lit(float("-inf"))))
+    values = docs.groupBy(F.col(name).alias("_value")).agg(F.count("*").alias("_rows"))
+    ranks = running_totals(values, ["_value"], "_rows").select("_value", F.col("before").cast("double").alias(number))
+    held = ranks.agg(F.sum(F.coalesce(F.octet_length("_value"), F.lit(0)) + 64)).first()[0] or 0
+    ranks = F.broadcast(ranks) if held <= BROADCAST_BYTES else ranks
+    return docs.join(ranks, F.col(name).eqNullSafe(F.col("_value"))).drop("_value")
 
 
 def shard_by_curve(
@@ -68,14 +71,15 @@ def shard_by_curve(
     ``doc_id``, checksum and size; rows that are equal in all these take
     neighbouring slots. An empty table gives an empty result.
     """
-    kinds = dict(docs.dtypes)
+    for i, d in enumerate(dimensions):
+        docs = _numbered(docs, d, f"_{i}")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = cut_lineage(
         docs.select(
             F.col("doc_id").cast("long"),
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-            *(_number(d, kinds[d]).alias(f"_{i}") for i, d in enumerate(dimensions)),
+            *(f"_{i}" for i in range(len(dimensions))),
         )
     )
     cuts = [k / 2**bits for k in range(1, 2**bits)]

@@ -267,6 +267,12 @@ def test_shards_are_even_and_gapless(spark, rows, docs, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/shards").count() == len(rows)
 
 
+def test_strings_with_a_long_common_start_are_told_apart(spark):
+    docs = spark.range(4000).selectExpr("id doc_id", "'x' text", "concat('common_crawl_', 2020 + id % 4) source")
+    found = sharding.shard_by_curve(docs, shards=4, dimensions=("source",)).toPandas()
+    assert (found.groupby("shard").doc_id.agg(lambda ids: (ids % 4).nunique()) == 1).all()
+
+
 def test_sketches_estimate_containment(spark):
     a, b = prose(1, 6000), prose(2, 6000)
     texts = [a, a + " " + b, b, "one two", "one two", "", None]
