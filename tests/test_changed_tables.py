@@ -53,6 +53,21 @@ def test_streams_read_folders_of_part_files(spark, tables):
     assert streamed.exceptAll(batch).count() == 0 and streamed.count() == batch.count()
 
 
+def test_streams_follow_replaced_sites_and_centers(spark, tables):
+    columns = ["block_id", "site_id"]
+    runs.demand_nearest_site_stream(spark, tables)
+    _replace(spark, tables, "store_sites", spark.read.parquet(f"{tables}/store_sites.parquet").where("site_id % 3 = 0"))
+    streamed = runs.demand_nearest_site_stream(spark, tables).select(columns)
+    batch = sites.demand_nearest_site(spark, tables).select(columns)
+    assert streamed.exceptAll(batch).count() == 0 and streamed.count() == batch.count()
+    before = runs.stream_assign_to_centers(spark, tables)
+    assert before.select("cluster_no").distinct().count() > 2
+    centers = spark.read.parquet(f"{tables}/center_sets.parquet")
+    _replace(spark, tables, "center_sets", centers.where("cluster_no < 2"))
+    after = runs.stream_assign_to_centers(spark, tables)
+    assert {r.cluster_no for r in after.select("cluster_no").distinct().collect()} <= {0, 1}
+
+
 def test_datasets_without_usable_edges_or_points_keep_their_row(spark, tables):
     edges = [(1, "a-2", 0.0, 0.0, 1.0, 0.0, None), (2, "b-1", 5.0, 5.0, 6.0, 6.0, 1.0)]
     points = [(1, "a-2", 0.0, 0.0, None, 0), (2, "a-2", 1.0, 0.0, None, 1), (3, "b-1", None, None, None, 0)]
