@@ -21,10 +21,9 @@ then finishes with vectorised hooking and pointer jumping. The label of a
 component is its lowest vertex id.
 
 **Complete Euclidean graphs.** ``complete_graph`` emits every pair through a
-block-pair equi-join; ``euclidean_mst`` instead computes, for every pair of
-point blocks, the exact spanning tree of their union in a NumPy task and
-only then runs the spanning-forest rounds on the union of those trees, so the
-quadratic graph is never materialised.
+block-pair equi-join; ``euclidean_mst`` instead finds about as many candidate
+edges as there are points, region by region, and only then runs the
+spanning-forest rounds, so the quadratic graph is never materialised.
 """
 
 from __future__ import annotations
@@ -40,10 +39,17 @@ from pyspark.sql import types as T
 
 from tessera.functions.geometry import dist
 from tessera.operators.kernels import closest_pair, component_labels, kruskal_keep, prim_block
+from tessera.operators.regions import Regions, region_tree
 from tessera.session import cut_lineage
 from tessera.state import LoopState
 
 DEFAULT_BUDGET = 2_000_000
+#: Points of one region, sample that places the regions, and most halvings; more data makes regions larger.
+REGION_POINTS = 50_000
+REGION_SAMPLE = 200_000
+MAX_REGION_LEVELS = 14
+#: Points that one task may end with if rounds don't halve them.
+LAST_REGION_POINTS = 100_000
 
 _EDGE_SCHEMA = T.StructType(
     [
@@ -417,30 +423,13 @@ def spatial_blocks(points: DataFrame, blocks: int) -> DataFrame:
     return points.mapInPandas(assign, schema)
 
 
-def euclidean_mst(
-    points: DataFrame,
-    *,
-    block_size: int = 2500,
-    budget: int = DEFAULT_BUDGET,
-    state: LoopState | None = None,
-) -> DataFrame:
-    """Minimum spanning forest of the complete Euclidean graph over ``points`` (id, x, y).
+def _pair_candidates(points: DataFrame, block_size: int) -> DataFrame:
+    """Tree candidates of points (id, x, y) from all pairs of blocks: exact for any points, but quadratic.
 
-    Points are cut into spatially coherent blocks of about ``block_size``.
-    Every edge of the global tree is the least edge across some cut, so it is
-    also in the tree of the union of the two blocks that hold its ends
-    (exactness does not depend on the blocking). Candidates are therefore:
-
-    - each block's own tree (dense Prim in one task per block), and
-    - for each pair of blocks, the cross edges of the tree of their union.
-      When the gap between the two blocks' bounding boxes exceeds the
-      heaviest edge of both blocks' trees, that is exactly one edge, the
-      closest pair, found by a vectorised scan; otherwise dense Prim runs on
-      the union.
-
-    The candidates (about V edges plus one per block pair) are reduced by
-    ``minimum_spanning_forest``. Shuffled volume is V x blocks point rows;
-    the V^2 / 2 edges of the complete graph never exist.
+    Candidates are each block's own tree and, for each pair of blocks, the
+    cross edges of the tree of their union. When the gap between the two
+    blocks' bounding boxes exceeds the heaviest edge of both blocks' trees,
+    that is exactly one edge, the closest pair, found by a vectorised scan.
     """
     spark = points.sparkSession
     n = points.count()
@@ -458,7 +447,9 @@ def euclidean_mst(
         .applyInPandas(_prim_group, _BLOCK_TREE_SCHEMA)
     )
     if nb == 1:
-        return inner.select("src", "dst", "w")
+        tree = cut_lineage(inner.select("src", "dst", "w"))
+        p.unpersist()
+        return tree
     tagged = inner.persist()
     heaviest = {r["_b"]: r["m"] for r in tagged.groupBy("_b").agg(F.max("w").alias("m")).collect()}
     boxes = {
@@ -495,4 +486,100 @@ def euclidean_mst(
     candidates = cut_lineage(tagged.select("src", "dst", "w").unionByName(cross))
     tagged.unpersist()
     p.unpersist()
+    return candidates
+
+
+_REGION_SCHEMA = "src long, dst long, w double, id long, x double, y double, closed long, node long"
+
+
+def plant_regions(points: DataFrame, n: int, block_size: int | None) -> Regions:
+    """Regions of about ``block_size`` points, or as many as keep all cores busy; the same for the same points."""
+    size = block_size or min(REGION_POINTS, max(2_000, n // (2 * points.sparkSession.sparkContext.defaultParallelism)))
+    levels = min(MAX_REGION_LEVELS, max(0, math.ceil(math.log2(n / size)))) if n else 0
+    sample = points.orderBy(F.xxhash64("id"), "id").limit(REGION_SAMPLE).select("x", "y").toPandas()
+    return Regions(sample["x"].to_numpy(np.float64), sample["y"].to_numpy(np.float64), levels)
+
+
+def _region_round(points: DataFrame, regions: Regions, extent: float, depth: int, up: int) -> DataFrame:
+    """``region_tree`` in every region: rows of edges, and rows of points that are not done, ``up`` levels higher."""
+    shipped = points.sparkSession.sparkContext.broadcast(regions)
+
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        node = int(pdf["node"].iloc[0])
+        closed = pdf["closed"].to_numpy(np.int64).copy()
+        columns = [pdf["id"].to_numpy(np.int64), *(pdf[c].to_numpy(np.float64) for c in "xy"), closed]
+        edges, left = region_tree(*columns, shipped.value.rect(node), extent)
+        found = pd.DataFrame(dict(zip(("src", "dst", "w"), map(np.concatenate, zip(*edges)))))
+        rest = pd.DataFrame({c: v[left] for c, v in zip(("id", "x", "y", "closed"), columns)}).assign(node=node >> up)
+        whole = {c: "Int64" for c in ("src", "dst", "id", "closed", "node")}
+        return pd.concat([found, rest]).reindex(columns=["src", "dst", "w", "id", "x", "y", "closed", "node"]).astype(whole)
+
+    # Regions are small in bytes but take long: a fixed number of partitions keeps them apart.
+    return points.repartition(1 << depth, "node").groupBy("node").applyInPandas(grow, _REGION_SCHEMA)
+
+
+def euclidean_candidates(points: DataFrame, *, block_size: int | None = None, state: LoopState | None = None) -> DataFrame:
+    """Edges (src, dst, w) that hold the spanning tree of the complete graph over points (id, x, y) at distinct places.
+
+    The plane is cut into nested regions of about ``block_size`` points, by a
+    sample of bounded size. Each region finds the tree edges among its points and
+    passes on only the points that may still have one to the outside; then
+    eight regions become one, until one is left. Of points spread over a plane
+    about as many are passed on as lie along the regions' borders, so the work
+    grows in proportion to the points. Where most points stay open, as on thin
+    curves, and are too many for one task, the rest is compared by pairs of blocks.
+    Every round is saved to ``state``.
+    """
+    n, x0, x1, y0, y1 = points.agg(F.count("*"), F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+    regions = plant_regions(points, n, block_size)
+    shipped = points.sparkSession.sparkContext.broadcast(regions)
+
+    @F.pandas_udf("long")
+    def place(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series(shipped.value.place(x.to_numpy(), y.to_numpy()))
+
+    left = points.select("id", "x", "y", F.lit(0).cast("long").alias("closed"), place("x", "y").alias("node"))
+    found = points.limit(0).select(F.col("id").alias("src"), F.col("id").alias("dst"), F.col("x").alias("w"))
+    depth, number = regions.levels, 0
+    saved = state.latest() if state else None
+    if saved:
+        found, left = saved.frames["found"], saved.frames["left"]
+        n, depth, number = saved.meta["n"], saved.meta["depth"], saved.number + 1
+    while n and depth >= 0:
+        up = min(depth, 3)
+        grown = cut_lineage(_region_round(left, regions, max(x1 - x0, y1 - y0), depth, up))
+        found = found.unionByName(grown.where("src is not null").select("src", "dst", "w"))
+        left = grown.where("id is not null").select("id", "x", "y", "closed", "node")
+        before, n = n, left.count()
+        depth = depth - up if depth else -1
+        if depth >= 0 and n > LAST_REGION_POINTS and 2 * n > before:
+            found, n = found.unionByName(_pair_candidates(left.select("id", "x", "y"), 2500)), 0
+        if state:
+            frames = state.save(number, {"found": found, "left": left}, {"n": n, "depth": depth}).frames
+            found, left = frames["found"], frames["left"]
+        number += 1
+    return found
+
+
+def euclidean_mst(
+    points: DataFrame,
+    *,
+    block_size: int | None = None,
+    budget: int = DEFAULT_BUDGET,
+    state: LoopState | None = None,
+) -> DataFrame:
+    """Minimum spanning forest of the complete Euclidean graph over ``points`` (id, x, y).
+
+    The edges of the complete graph never exist: ``euclidean_candidates`` finds
+    about as many as there are points, and ``minimum_spanning_forest`` picks the
+    tree. Of points at one place the lowest id stands for all; the others hang
+    on it by edges of weight 0.
+    """
+    places = cut_lineage(points.groupBy("x", "y").agg(F.min("id").alias("id"), F.count("*").alias("n")))
+    regions = LoopState(state.spark, f"{state.job}.regions", state.params) if state else None
+    candidates = euclidean_candidates(places.select("id", "x", "y"), block_size=block_size, state=regions)
+    shared = places.where("n > 1").select("x", "y", F.col("id").alias("src"))
+    if not shared.isEmpty():
+        hung = points.select("x", "y", F.col("id").alias("dst")).join(shared, ["x", "y"]).where("src < dst")
+        candidates = candidates.unionByName(hung.select("src", "dst", F.lit(0.0).alias("w")))
     return minimum_spanning_forest(candidates, budget=budget, state=state)

@@ -8,8 +8,9 @@ physical strategies from the number of centers, which it counts first:
   ``least(struct(d2, id), ...)`` expression, evaluated in generated code
   inside the scan's stage; no shuffle, no Python.
 - a bounded number (``BROADCAST_LIMIT``): the centers are shipped once as a
-  broadcast NumPy array and each Arrow batch of points is scored against all
-  of them in vectorised blocks (``mapInPandas``); still no shuffle.
+  broadcast NumPy array and each Arrow batch of points is scored in vectorised
+  blocks (``mapInPandas``), against all of them or, from ``INDEX_FROM`` on,
+  against those that a k-d tree finds near; still no shuffle.
 - more centers than that: an exact grid join. Centers are bucketed into square
   cells; each point is joined (equi-join on the cell key) with the 3x3 cells
   around it and keeps the best candidate when it is closer than the block's
@@ -29,10 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.geometry import np_sq_dist, sq_dist
+from tessera.operators.index import PointIndex
 from tessera.session import cut_lineage
 
 UNROLL_LIMIT = 16
 BROADCAST_LIMIT = 200_000
+INDEX_FROM = 256  # centers from which on a task indexes them
 _CHUNK_CELLS = 4_000_000  # points x centers per NumPy block
 
 
@@ -108,12 +111,22 @@ def _assign_unrolled(points, ids, xs, ys, px, py, out_id, out_d2) -> DataFrame:
     )
 
 
-def nearest_numpy(px: np.ndarray, py: np.ndarray, ids: np.ndarray, xs: np.ndarray, ys: np.ndarray):
+def center_index(xs: np.ndarray, ys: np.ndarray) -> PointIndex | None:
+    """An index over many centers, to be built once per task; None for few, which are compared one by one."""
+    return PointIndex(xs, ys) if len(xs) >= INDEX_FROM else None
+
+
+def nearest_numpy(
+    px: np.ndarray, py: np.ndarray, ids: np.ndarray, xs: np.ndarray, ys: np.ndarray, index: PointIndex | None = None
+):
     """Nearest of the (sorted-by-id) centers for each point: (center ids, d2).
 
     ``argmin`` returns the first minimum, i.e. the lowest id on ties, because
-    the centers are sorted by id.
+    the centers are sorted by id. ``index`` (see ``center_index``) gives the same faster.
     """
+    if index:
+        at, d2 = index.nearest(px, py)
+        return ids[at], d2
     n = len(px)
     out_i = np.empty(n, dtype=np.int64)
     out_d = np.empty(n, dtype=np.float64)
@@ -136,11 +149,12 @@ def _assign_broadcast(points, ids, xs, ys, px, py, out_id, out_d2) -> DataFrame:
 
     def score(batches):
         cids, cxs, cys = bc.value
+        index = center_index(cxs, cys)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             i, d = nearest_numpy(
-                pdf[px].to_numpy(dtype=np.float64), pdf[py].to_numpy(dtype=np.float64), cids, cxs, cys
+                pdf[px].to_numpy(dtype=np.float64), pdf[py].to_numpy(dtype=np.float64), cids, cxs, cys, index
             )
             pdf[out_id] = i
             pdf[out_d2] = d
@@ -294,7 +308,7 @@ def _score_groups(points, centers, group, *, px, py, cid, cx, cy, out_id, out_d2
     )
 
     def score(batches):
-        groups = bc.value
+        groups, indexes = bc.value, {}
         for pdf in batches:
             if len(pdf) == 0:
                 continue
@@ -306,9 +320,10 @@ def _score_groups(points, centers, group, *, px, py, cid, cx, cy, out_id, out_d2
                     continue
                 sel = np.flatnonzero(keys == g)
                 ids, xs, ys = groups[g]
-                i, d = nearest_numpy(
-                    pdf[px].to_numpy(dtype=np.float64)[sel], pdf[py].to_numpy(dtype=np.float64)[sel], ids, xs, ys
-                )
+                if g not in indexes:
+                    indexes[g] = center_index(xs, ys)
+                own = (pdf[c].to_numpy(dtype=np.float64)[sel] for c in (px, py))
+                i, d = nearest_numpy(*own, ids, xs, ys, indexes[g])
                 out_i[sel] = i
                 out_d[sel] = d
             pdf[out_id] = out_i

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tessera.operators import graph as G
 from tessera.operators import nearest as N
 from tessera.operators import setdist as SD
+from tessera.operators.neighbours import neighbour_graph
 from tessera.operators.points import demand_points, prepare_demand_points
 from tessera.plans.common import JobContext, ca_sites, center_set_frame, largest_center_set
 from tessera.session import cut_lineage
@@ -295,6 +296,18 @@ def demand_distance_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     return ctx.write(G.complete_graph(_demand_locations(ctx)), "edges")
 
 
+def demand_neighbour_graph(spark: SparkSession, base_dir: str, m: int = 10) -> DataFrame:
+    """Each demand location joined to its ``m`` nearest ones, written with endpoint coordinates.
+
+    A sparse stand-in for the complete graph, whose edges grow with the square of the locations.
+    """
+    ctx = JobContext(spark, base_dir, "demand_neighbour_graph", (m,))
+    locations = _demand_locations(ctx)
+    stored = ctx.write(_with_coordinates(neighbour_graph(locations, m), locations), "edges")
+    ctx.report(edges=stored.count())
+    return stored.select("src", "dst", "w", "mutual")
+
+
 def _with_coordinates(forest: DataFrame, pts: DataFrame) -> DataFrame:
     p1 = pts.select(F.col("id").alias("src"), F.col("x").alias("src_lat"), F.col("y").alias("src_lon"))
     p2 = pts.select(F.col("id").alias("dst"), F.col("x").alias("dst_lat"), F.col("y").alias("dst_lon"))
