@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators import edges as E
 from tessera.operators import graph as G
 from tessera.operators import points as P
+from tessera.operators.dendrogram import merge_tree
 from tessera.plans.common import JobContext, largest_graph_dataset
 from tessera.session import cut_lineage
 from tessera.sources import csv as C
@@ -142,6 +143,15 @@ def spanning_forest_all_datasets(spark: SparkSession, base_dir: str, budget: int
     )
 
 
+def single_linkage_dendrogram(spark: SparkSession, base_dir: str, budget: int = G.DEFAULT_BUDGET) -> DataFrame:
+    """Every dataset's single-linkage merge tree, written by dataset; the clusters at any k can be read from it."""
+    ctx = JobContext(spark, base_dir, "single_linkage_dendrogram", (budget,))
+    clean = cut_lineage(_clean(ctx, None).edges.select("dataset", "src", "dst", "w"))
+    forest = G.minimum_spanning_forest(clean.select("src", "dst", "w"), budget=budget, state=ctx.state("forest"))
+    tree = merge_tree(forest.join(clean.select("dataset", "src", "dst"), ["src", "dst"]), budget)
+    return ctx.write(tree, "merges", partition_by=("dataset",)).select(tree.columns)
+
+
 def forest_budget_invariance(
     spark: SparkSession, base_dir: str, budgets: tuple[int, ...] = (200, 5000, 1_000_000)
 ) -> DataFrame:
