@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from tessera.functions.text import dataset_size
 from tessera.operators import kmeans as K
 from tessera.operators import nearest as N
+from tessera.operators.agreement import compare_clusterings, linkage_at_every_k
+from tessera.operators.dendrogram import numbered
+from tessera.operators.edges import resolve_edges
+from tessera.operators.graph import minimum_spanning_forest
 from tessera.operators.points import demand_points, valid_points
 from tessera.plans.common import (
     JobContext,
@@ -297,6 +301,30 @@ def kmeans_k_sweep(
     return out
 
 
+def cluster_method_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every saved center set of a point set against single linkage at equal k: purities and adjusted Rand index."""
+    ctx = JobContext(spark, base_dir, "cluster_method_comparison")
+    edges = cut_lineage(resolve_edges(ctx.t.graph_edges, ctx.t.point_sets, None).edges.select("dataset", "src", "dst", "w"))
+    forest = minimum_spanning_forest(edges.select("src", "dst", "w"), state=ctx.state("forest"))
+    tree = cut_lineage(numbered(forest.join(edges.select("dataset", "src", "dst"), ["src", "dst"])))
+    sets = ctx.t.center_sets.join(ctx.t.graph_edges.select("dataset").distinct(), "dataset", "left_semi")
+    sizes = cut_lineage(sets.groupBy("center_set", "dataset").agg(F.count("*").alias("k")))
+    points = cut_lineage(valid_points(ctx.t.point_sets).select("dataset", "id", "x", "y", "label"))
+    near = N.assign_nearest_grouped(points.join(sizes, "dataset"), sets.select("center_set", "cluster_no", "x", "y"), "center_set")
+    linked = linkage_at_every_k(points, tree, sizes.select("dataset", "k").distinct())
+    both = near.join(linked, ["dataset", "k", "id"]).select("center_set", "label", F.col("cluster_no").alias("a"), F.col("cluster_id").alias("b"))
+    found = compare_clusterings(cut_lineage(both), "center_set")
+    return sizes.join(found, "center_set", "left").select(
+        "center_set",
+        "dataset",
+        "k",
+        *(F.coalesce(c, F.lit(0)).alias(n) for c, n in (("points", "points"), ("a_clusters", "kmeans_clusters"), ("b_clusters", "linkage_clusters"))),
+        F.col("a_purity").alias("kmeans_purity"),
+        F.col("b_purity").alias("linkage_purity"),
+        "agreement",
+    )
+
+
 def kmeans_shape_recovery(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """k-means at k = number of true groups on every point set, scored by label purity.
 

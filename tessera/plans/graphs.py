@@ -12,13 +12,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.geometry import is_finite
 from tessera.operators import edges as E
 from tessera.operators import graph as G
 from tessera.operators import points as P
 from tessera.operators.dendrogram import merge_tree
 from tessera.plans.common import JobContext, largest_graph_dataset
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, job_key, work_path
 from tessera.sources import csv as C
+from tessera.sources.folders import publish_folders, summarise_folders
 
 VISUAL_K = {  # clusters drawn per shape for the low, medium and high radius levels
     "blobs": {"low": 3, "medium": 6, "high": 10},
@@ -191,6 +193,46 @@ def forest_budget_invariance(
     )
 
 
+PUBLISHED = ("v.csv", "e.csv", "mst.csv", "centers.csv")
+
+
+def publish_dataset_folders(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every point set as a folder of ``root`` with its vertices, edges, spanning forest and latest centers.
+
+    Earlier folders of the same datasets are replaced as a whole and kept under ``<root>/_replaced``.
+    ``root`` is a lasting folder of the shared work area if unset. Returns what was read back: lines and
+    sum of absolute values of each of a dataset's four files. Unusable points and edges are written aside.
+    """
+    ctx = JobContext(spark, base_dir, "publish_dataset_folders")
+    root = root or work_path(spark, "published", job_key(base_dir))
+    clean = _clean(ctx, None)
+    ctx.write(clean.quarantine, "edge_quarantine")
+    unusable = ~(is_finite("x") & is_finite("y"))
+    ctx.write(ctx.t.point_sets.where(unusable).dropDuplicates(["point_id"]), "point_quarantine")
+    points = cut_lineage(_vertices(ctx, None).select("dataset", "id", "x", "y", "radius"))
+    edges = cut_lineage(clean.edges.select("dataset", "src", "dst", "w"))
+    forest = G.minimum_spanning_forest(edges.select("src", "dst", "w"), state=ctx.state("forest"))
+    with_radii = points.where("radius is not null").select("dataset").distinct()
+    latest = ctx.t.center_sets.groupBy("dataset").agg(F.max_by("center_set", "center_id").alias("center_set"))
+
+    def drawn(found: DataFrame) -> DataFrame:
+        placed = C.forest_with_coordinates(found, points).join(edges.select("dataset", "src", "dst"), ["src", "dst"])
+        return placed.select("dataset", "p1x", "p1y", "p2x", "p2y", "w")
+
+    names = [r["dataset"] for r in ctx.t.point_sets.select("dataset").distinct().collect()]
+    outputs = {
+        "v.csv": [
+            points.join(with_radii, "dataset", "left_semi").select("dataset", "x", "y", "radius"),
+            points.join(with_radii, "dataset", "left_anti").select("dataset", "x", "y"),
+        ],
+        "e.csv": [drawn(edges.select("src", "dst", "w"))],
+        "mst.csv": [drawn(forest)],
+        "centers.csv": [ctx.t.center_sets.join(latest, ["dataset", "center_set"], "left_semi").select("dataset", "x", "y")],
+    }
+    publish_folders(spark, root, names, outputs)
+    return summarise_folders(spark, root, names, PUBLISHED)
+
+
 def export_forest_with_coordinates(
     spark: SparkSession, base_dir: str, dataset: str | None = None, budget: int = G.DEFAULT_BUDGET
 ) -> DataFrame:

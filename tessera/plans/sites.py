@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from tessera.operators import graph as G
 from tessera.operators import nearest as N
 from tessera.operators import setdist as SD
+from tessera.operators.expansion import farthest_first
 from tessera.operators.neighbours import neighbour_graph
-from tessera.operators.points import demand_points, prepare_demand_points
+from tessera.operators.points import demand_points, distinct_demand_locations, prepare_demand_points
 from tessera.plans.common import JobContext, ca_sites, center_set_frame, largest_center_set
 from tessera.session import cut_lineage
 
@@ -89,6 +90,15 @@ def site_catchment_counts(spark: SparkSession, base_dir: str, region: str = "CA"
     )
 
 
+def expand_site_plan(spark: SparkSession, base_dir: str, m: int = 50, region: str = "CA") -> DataFrame:
+    """Where the next ``m`` stores should open so that no demand location stays far from one."""
+    ctx = JobContext(spark, base_dir, "expand_site_plan", (m, region))
+    locations = distinct_demand_locations(ctx.t.demand_blocks).withColumnsRenamed({"lat": "x", "lon": "y"})
+    plan, farthest = farthest_first(locations, ca_sites(ctx.t, region), m)
+    ctx.report(largest_distance_left=farthest)
+    return plan.select("step", "id", F.col("x").alias("lat"), F.col("y").alias("lon"), "distance", "blocks")
+
+
 # --------------------------------------------------------------------------- set distances
 
 
