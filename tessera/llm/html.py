@@ -39,20 +39,24 @@ IMPLIED = {
     "th": (_CELLS, {"table"}),
     "tr": (_ROWS, {"table"}),
     **dict.fromkeys(("tbody", "thead", "tfoot"), (_ROWS | {"tbody", "thead", "tfoot", "caption"}, {"table"})),
-    "body": ({"head"}, set()),
 }
+#: What may stand in a head; anything else, and any text, ends it.
+IN_HEAD = set("base link meta noscript script style template title".split())
+#: Most columns that one cell may span.
+MAX_SPAN = 1000
 #: Elements in which a tag that ends in a slash has no content, and the one that holds HTML again.
 FOREIGN, EMBEDDED = {"svg", "math"}, {"foreignobject"}
 #: Nested lists are indented up to this depth.
 INDENTED = 20
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>?", re.S
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)|<[!?/][^>]*+>?", re.S
 )
 #: What the attributes of every hidden element hold somewhere.
 _CLUE = re.compile(r"hidden|none|collapse", re.I)
 _UNSEEN = re.compile(r"(?:^|;)\s*+(?:display\s*+:\s*+none|visibility\s*+:\s*+(?:hidden|collapse))\b", re.I)
 _ATTRIBUTE = re.compile(r"([^\s/][^\s/=]*+)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|\S*+))?")
+_SPAN = re.compile(r"(?<![^\s\"'/])colspan\s*+=\s*+[\"']?\s*+(\d{1,9})", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -74,13 +78,14 @@ def hides(attributes: str) -> bool:
 class Element:
     """An open element: ``parts`` are texts and, as numbers, the line breaks wanted between them."""
 
-    __slots__ = ("tag", "shown", "pre", "parts", "rows", "count")
+    __slots__ = ("tag", "shown", "pre", "parts", "rows", "count", "span")
 
     def __init__(self, tag: str, shown: bool, pre: bool):
         self.tag, self.shown, self.pre = tag, shown, pre
         self.parts: list[str | int] = []
         self.rows: list[list[str]] = []
         self.count = 0
+        self.span = 1  # columns that a cell takes
 
 
 def laid_out(parts: list[str | int]) -> str:
@@ -128,7 +133,7 @@ def visible_text(page: str) -> str:
         if e.tag in _CELLS:
             row = next((x for x in reversed(open_elements) if x.tag in ("tr", "table")), parent)
             row.rows = row.rows or [[]]
-            row.rows[-1].append(" ".join(laid_out(e.parts).split()))
+            row.rows[-1] += [" ".join(laid_out(e.parts).split()), *[""] * (e.span - 1)]
         elif e.tag == "tr" and e.rows:
             table = next((x for x in reversed(open_elements) if x.tag == "table"), None)
             if table:
@@ -151,6 +156,8 @@ def visible_text(page: str) -> str:
             parent.parts += [breaks, *e.parts, breaks] if breaks else e.parts
 
     def add(text: str) -> None:
+        if open_elements[-1].tag == "head" and text.strip():
+            close()
         e = open_elements[-1]
         if text and e.shown:
             text = unescape(text) if "&" in text else text
@@ -161,6 +168,8 @@ def visible_text(page: str) -> str:
         add(page[at : tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
+        if name and not tag[1] and name not in IN_HEAD and open_elements[-1].tag == "head":
+            close()
         if tag[1]:
             depth = innermost({name})
             while depth and len(open_elements) > depth:
@@ -192,6 +201,8 @@ def visible_text(page: str) -> str:
             else:
                 depths[name].append(len(open_elements))
                 open_elements.append(Element(name, shown, above.pre or name == "pre"))
+                if name in _CELLS and (span := _SPAN.search(tag[3])):
+                    open_elements[-1].span = min(max(int(span[1]), 1), MAX_SPAN)
         tag = _TAG.search(page, at)
     add(page[at:])
     while len(open_elements) > 1:
@@ -202,8 +213,10 @@ def visible_text(page: str) -> str:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the visible ``text`` of ``html``; a column ``text`` is replaced.
 
-    Null html gives a null text, a page without visible text an empty one. Text
-    without tags is kept with its white space collapsed. Rows are independent.
+    Null html gives a null text, a page without visible text an empty one, and an
+    empty table an empty result. Text without tags is kept with its white space
+    collapsed; a tag that is never closed ends the page. Rows are independent, and
+    pages of any length are read whole, in time about in proportion to it.
     """
 
     @F.pandas_udf("string")
