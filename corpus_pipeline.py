@@ -9,6 +9,7 @@ executor costs no more than the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm.common import read_table
 from tessera.llm.mixing import take_mix
@@ -20,9 +21,13 @@ from tessera.session import run_id, work_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules; labelled good documents are the trusted ones."""
+    """Drop documents that fail the quality rules; labelled good documents are the trusted ones.
+
+    Kept rows stay as they are, whatever their columns are called.
+    """
     trusted = read_table(spark, sf_dir, "labels").where("quality = 1")
-    return quality_rules(docs, trusted).where("kept").select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
+    return quality_rules(rows, trusted).where("kept").select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
