@@ -7,6 +7,7 @@ otherwise.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ from tessera.plans.common import (
     largest_graph_dataset,
     points_for_dataset,
 )
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, data_version, hadoop_path_exists, job_key, run_id, work_path
 from tessera.sources import csv as C
+from tessera.sources.tables import table_path
 
 
 def _set(ctx: JobContext, center_set: str | None, housing: bool = True):
@@ -301,6 +303,53 @@ def kmeans_k_sweep(
     return out
 
 
+def complete_benchmark_sweep(
+    spark: SparkSession, base_dir: str, log_path: str | None = None, centers_path: str | None = None,
+    ks: tuple[int, ...] = (50, 100, 250), repeats: int = 10, oversampling: float = 2.0, seed: int = 42,
+) -> DataFrame:
+    """Run the benchmark runs that the log still lacks, append each to it, and report the whole sweep from it.
+
+    Planned are ``repeats`` runs of every bulk point set at each k that its distinct locations allow. A log
+    that doesn't exist yet starts as the table ``run_log``. It is a lasting CSV log at ``log_path``, unless set
+    one that belongs to these tables as they are. Each run is timed by itself and logged once its centers are
+    saved, so a sweep that was stopped goes on with the runs that are missing, and a complete one adds nothing.
+    """
+    ctx = JobContext(spark, base_dir, "complete_benchmark_sweep", (ks, repeats, oversampling, seed))
+    versions = [data_version(spark, table_path(base_dir, t)) for t in ("run_log", "point_sets")]
+    log_path = (log_path or work_path(spark, "sweep_log", job_key(base_dir, *versions))).rstrip("/")
+    centers_path = centers_path or ctx.out("centers")
+    if not hadoop_path_exists(spark, f"{log_path}/_SUCCESS"):
+        C.append_run_log_csv(ctx.t.run_log, log_path)
+    planned_ks = F.explode(F.array(*(F.lit(k) for k in sorted(ks)))).alias("k")
+    points = cut_lineage(valid_points(ctx.t.point_sets).where(F.col("dataset").isin(_bulk_datasets(ctx))).select("dataset", "id", "x", "y"))
+    places = points.select("dataset", "x", "y").distinct().groupBy("dataset").agg(F.count("*").alias("places"))
+    logged = C.read_run_log_csv(spark, log_path).distinct().groupBy("dataset", "k").agg(F.count("*").alias("runs_before"))
+    planned = (
+        places.select("dataset", "places", planned_ks)
+        .where(F.col("k") <= F.col("places"))
+        .join(logged, ["dataset", "k"], "left")
+        .select("dataset", "k", F.coalesce("runs_before", F.lit(0)).alias("runs_before"))
+        .orderBy("dataset", "k")
+        .collect()  # one row per dataset and k
+    )
+    report = []
+    for dataset, k, before in planned:
+        own = points.where(F.col("dataset") == F.lit(dataset)).select("id", "x", "y")
+        for run in range(before, repeats):
+            result, elapsed = K.kmeans(own, k, oversampling=oversampling, seed=seed + run)
+            ctx.write(result.centers, "centers", path=f"{centers_path}/{dataset}/k{k}/run{run + 1}-{run_id()}")
+            row = spark.createDataFrame([(dataset, int(elapsed), k)], "dataset string, runtime bigint, k int")
+            finished = F.lit(datetime.now(timezone.utc)).alias("finished_at")
+            C.append_run_log_csv(row.select("dataset", dataset_size("dataset").alias("n"), "runtime", "k", finished), log_path)
+        report.append((dataset, k, before, max(0, repeats - before)))
+    minutes = C.read_run_log_csv(spark, log_path).groupBy("dataset", "k").agg((F.avg("runtime") / F.lit(6e10)).alias("minutes"))
+    return (
+        spark.createDataFrame(report, "dataset string, k int, runs_before bigint, runs_added bigint")
+        .join(minutes, ["dataset", "k"], "left")
+        .select("dataset", dataset_size("dataset").alias("n"), "k", "runs_before", "runs_added", "minutes")
+    )
+
+
 def cluster_method_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every saved center set of a point set against single linkage at equal k: purities and adjusted Rand index."""
     ctx = JobContext(spark, base_dir, "cluster_method_comparison")
