@@ -11,13 +11,15 @@ hold), rounds either *filter* (hash the edges into buckets of at most
 bucket's forest closes a cycle of lighter edges and cannot be in the global
 forest) or, once filtering stops shrinking the graph, run a *Borůvka* round
 (every component keeps its lightest outgoing edge, and components joined by
-those edges are contracted with the components routine below). When the rest
-fits one task it is finished there with Kruskal's algorithm. Each round is
-written to resumable loop state.
+those edges are contracted with the components routine below). What is left is
+finished with Kruskal's algorithm, after a last filter that spreads it over
+tasks. Graphs that share no vertex, told apart by a column, are finished in a
+task each. Each round is written to resumable loop state.
 
 **Connected components.** Alternating large-star and small-star rounds
 (shuffle joins and min-aggregations) until the edge set fits one task, which
-then finishes with vectorised hooking and pointer jumping. The label of a
+then finishes with vectorised hooking and pointer jumping; before that, tasks
+reduce parts of the edges to one link per vertex. The label of a
 component is its lowest vertex id.
 
 **Complete Euclidean graphs.** ``complete_graph`` emits every pair through a
@@ -33,7 +35,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +46,8 @@ from tessera.session import cut_lineage
 from tessera.state import LoopState
 
 DEFAULT_BUDGET = 2_000_000
+#: Edges that are finished in one task at once; more are first reduced in parts of about this size.
+PART_EDGES = 100_000
 #: Points of one region, sample that places the regions, and most halvings; more data makes regions larger.
 REGION_POINTS = 50_000
 REGION_SAMPLE = 200_000
@@ -58,6 +62,7 @@ _EDGE_SCHEMA = T.StructType(
         T.StructField("w", T.DoubleType()),
         T.StructField("a", T.LongType()),
         T.StructField("b", T.LongType()),
+        T.StructField("g", T.LongType()),
     ]
 )
 _LABEL_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("component", T.LongType())])
@@ -66,18 +71,27 @@ _LABEL_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("
 # --------------------------------------------------------------------------- components
 
 
-def _labels_one_task(edges: DataFrame) -> DataFrame:
-    """Finish components of a bounded edge list (u, v) in a single task."""
+def _graph_key(by: str | None) -> Column:
+    """A number for each graph; graphs that happen to share one are finished together."""
+    return (F.xxhash64(by) if by else F.lit(0).cast("bigint")).alias("g")
+
+
+def _labels(edges: DataFrame, n: int) -> DataFrame:
+    """Finish components of a bounded edge list (u, v, g): one task per graph, after tasks for parts of it."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) == 0:
-            return pd.DataFrame({"id": np.empty(0, np.int64), "component": np.empty(0, np.int64)})
         ids, lab = component_labels(pdf["u"].to_numpy(np.int64), pdf["v"].to_numpy(np.int64))
         return pd.DataFrame({"id": ids, "component": lab})
 
-    return edges.select("u", "v").groupBy(F.lit(0).alias("_g")).applyInPandas(
-        lambda pdf: run(pdf), _LABEL_SCHEMA
-    )
+    def links(pdf: pd.DataFrame) -> pd.DataFrame:
+        found = run(pdf)
+        found = found[found["id"] != found["component"]]
+        return pd.DataFrame({"u": found["component"], "v": found["id"], "g": pdf["g"].iloc[0]})
+
+    if n > PART_EDGES:
+        part = F.pmod(F.xxhash64("u", "v"), F.lit(math.ceil(n / PART_EDGES)))
+        edges = edges.groupBy("g", part.alias("_part")).applyInPandas(links, "u long, v long, g long")
+    return edges.groupBy("g").applyInPandas(run, _LABEL_SCHEMA)
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -103,16 +117,18 @@ def connected_components(
     *,
     budget: int = DEFAULT_BUDGET,
     vid: str = "id",
+    by: str | None = None,
     state: LoopState | None = None,
 ) -> DataFrame:
     """Label every vertex with the lowest id of its component: (id, component).
 
     ``edges`` has ``src, dst`` (direction and weights are ignored). Vertices
     with no edge are their own component. Edge endpoints that are not in
-    ``vertices`` are ignored in the output.
+    ``vertices`` are ignored in the output. ``by`` names a column of ``edges``
+    that tells apart graphs without a common vertex.
     """
     e = (
-        edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
+        edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"), _graph_key(by))
         .where(F.col("u") != F.col("v"))
         .distinct()
     )
@@ -134,7 +150,7 @@ def connected_components(
         if _is_star_forest(e):
             break
     if n <= budget:
-        labels = _labels_one_task(e)
+        labels = _labels(e if "g" in e.columns else e.withColumn("g", _graph_key(None)), n)
     else:
         labels = (
             e.select(F.col("v").alias("id"), F.col("u").alias("c"))
@@ -160,7 +176,7 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 def _kruskal_group(pdf: pd.DataFrame) -> pd.DataFrame:
     if len(pdf) == 0:
-        return pdf[["src", "dst", "w", "a", "b"]]
+        return pdf[_EDGE_SCHEMA.names]
     keep = kruskal_keep(
         pdf["a"].to_numpy(np.int64),
         pdf["b"].to_numpy(np.int64),
@@ -168,7 +184,7 @@ def _kruskal_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf["src"].to_numpy(np.int64),
         pdf["dst"].to_numpy(np.int64),
     )
-    return pdf.loc[keep, ["src", "dst", "w", "a", "b"]]
+    return pdf.loc[keep, _EDGE_SCHEMA.names]
 
 
 def _filter_round(e: DataFrame, buckets: int, r: int) -> DataFrame:
@@ -192,15 +208,15 @@ def _boruvka_round(e: DataFrame, budget: int) -> tuple[DataFrame, DataFrame]:
     relabelled = (
         e.join(ma, "a", "left")
         .join(mb, "b", "left")
-        .select("src", "dst", "w", F.coalesce("na", "a").alias("a"), F.coalesce("nb", "b").alias("b"))
+        .select("src", "dst", "w", F.coalesce("na", "a").alias("a"), F.coalesce("nb", "b").alias("b"), "g")
         .where(F.col("a") != F.col("b"))
     )
     # Orient the contracted pair and keep only its least edge.
     oriented = relabelled.select(
-        "src", "dst", "w", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        "src", "dst", "w", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "g"
     )
-    best = oriented.groupBy("a", "b").agg(F.min(F.struct("w", "src", "dst")).alias("k")).select(
-        "k.src", "k.dst", "k.w", "a", "b"
+    best = oriented.groupBy("a", "b").agg(F.min(F.struct("w", "src", "dst", "g")).alias("k")).select(
+        "k.src", "k.dst", "k.w", "a", "b", "k.g"
     )
     return chosen.select("src", "dst", "w"), best
 
@@ -209,6 +225,7 @@ def minimum_spanning_forest(
     edges: DataFrame,
     *,
     budget: int = DEFAULT_BUDGET,
+    by: str | None = None,
     state: LoopState | None = None,
 ) -> DataFrame:
     """Exact minimum spanning forest under the total order (w, src, dst).
@@ -216,15 +233,16 @@ def minimum_spanning_forest(
     ``edges`` must be canonical (src < dst, no loops); heavier parallel edges
     may be present and are simply never chosen. Returns ``src, dst, w``.
     The result does not depend on ``budget``, which only bounds how many edges
-    one task holds.
+    one task holds, nor on ``by``, a column of ``edges`` that tells apart graphs
+    without a common vertex, so that each is finished in its own task.
     """
     if budget < 1:
         raise ValueError("budget must be at least 1 edge")
     spark = edges.sparkSession
     # Counted first and reduced afterwards: keep the input once.
-    e = edges.select("src", "dst", "w", F.col("src").alias("a"), F.col("dst").alias("b")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    e = edges.select(
+        "src", "dst", "w", F.col("src").alias("a"), F.col("dst").alias("b"), _graph_key(by)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     found = spark.createDataFrame([], "src bigint, dst bigint, w double")
     r = 0
     mode = "filter"
@@ -251,7 +269,9 @@ def minimum_spanning_forest(
             mode = "boruvka"
         e, found, n = nxt, new_found, m
         r += 1
-    last = e.groupBy(F.lit(0).alias("_g")).applyInPandas(_kruskal_group, _EDGE_SCHEMA)
+    if n > PART_EDGES:
+        e = _filter_round(e, math.ceil(n / PART_EDGES), r)
+    last = e.groupBy("g").applyInPandas(_kruskal_group, _EDGE_SCHEMA)
     return found.unionByName(last.select("src", "dst", "w"))
 
 

@@ -354,7 +354,7 @@ def cluster_method_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every saved center set of a point set against single linkage at equal k: purities and adjusted Rand index."""
     ctx = JobContext(spark, base_dir, "cluster_method_comparison")
     edges = cut_lineage(resolve_edges(ctx.t.graph_edges, ctx.t.point_sets, None).edges.select("dataset", "src", "dst", "w"))
-    forest = minimum_spanning_forest(edges.select("src", "dst", "w"), state=ctx.state("forest"))
+    forest = minimum_spanning_forest(edges, by="dataset", state=ctx.state("forest"))
     tree = cut_lineage(numbered(forest.join(edges.select("dataset", "src", "dst"), ["src", "dst"])))
     sets = ctx.t.center_sets.join(ctx.t.graph_edges.select("dataset").distinct(), "dataset", "left_semi")
     sizes = cut_lineage(sets.groupBy("center_set", "dataset").agg(F.count("*").alias("k")))

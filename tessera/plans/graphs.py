@@ -120,7 +120,7 @@ def spanning_forest_all_datasets(spark: SparkSession, base_dir: str, budget: int
     """Every dataset's forest in one job, written partitioned by dataset, and summarised."""
     ctx = JobContext(spark, base_dir, "spanning_forest_all_datasets", (budget,))
     clean = _clean(ctx, None).edges
-    forest = G.minimum_spanning_forest(clean.select("src", "dst", "w"), budget=budget, state=ctx.state("forest"))
+    forest = G.minimum_spanning_forest(clean, by="dataset", budget=budget, state=ctx.state("forest"))
     tagged = forest.join(clean.select("dataset", "src", "dst"), ["src", "dst"])
     stored = ctx.write(tagged, "forests", partition_by=("dataset",))
     touched = (
@@ -149,7 +149,7 @@ def single_linkage_dendrogram(spark: SparkSession, base_dir: str, budget: int =
     """Every dataset's single-linkage merge tree, written by dataset; the clusters at any k can be read from it."""
     ctx = JobContext(spark, base_dir, "single_linkage_dendrogram", (budget,))
     clean = cut_lineage(_clean(ctx, None).edges.select("dataset", "src", "dst", "w"))
-    forest = G.minimum_spanning_forest(clean.select("src", "dst", "w"), budget=budget, state=ctx.state("forest"))
+    forest = G.minimum_spanning_forest(clean, by="dataset", budget=budget, state=ctx.state("forest"))
     tree = merge_tree(forest.join(clean.select("dataset", "src", "dst"), ["src", "dst"]), budget)
     return ctx.write(tree, "merges", partition_by=("dataset",)).select(tree.columns)
 
@@ -164,7 +164,7 @@ def forest_budget_invariance(
     ctx = JobContext(spark, base_dir, "forest_budget_invariance", tuple(budgets))
     clean = _clean(ctx, None).edges
     found = [
-        G.minimum_spanning_forest(clean.select("src", "dst", "w"), budget=b).withColumn("budget", F.lit(b).cast("long"))
+        G.minimum_spanning_forest(clean, by="dataset", budget=b).withColumn("budget", F.lit(b).cast("long"))
         for b in sorted(set(budgets))
     ]
     forests = cut_lineage(reduce(DataFrame.unionByName, found).join(clean.select("dataset", "src", "dst"), ["src", "dst"]))
@@ -211,7 +211,7 @@ def publish_dataset_folders(spark: SparkSession, base_dir: str, root: str | None
     ctx.write(ctx.t.point_sets.where(unusable).dropDuplicates(["point_id"]), "point_quarantine")
     points = cut_lineage(_vertices(ctx, None).select("dataset", "id", "x", "y", "radius"))
     edges = cut_lineage(clean.edges.select("dataset", "src", "dst", "w"))
-    forest = G.minimum_spanning_forest(edges.select("src", "dst", "w"), state=ctx.state("forest"))
+    forest = G.minimum_spanning_forest(edges, by="dataset", state=ctx.state("forest"))
     with_radii = points.where("radius is not null").select("dataset").distinct()
     latest = ctx.t.center_sets.groupBy("dataset").agg(F.max_by("center_set", "center_id").alias("center_set"))
 
@@ -264,7 +264,7 @@ def component_size_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per dataset: vertices, components, singletons and the largest component."""
     ctx = JobContext(spark, base_dir, "component_size_summary")
     verts = _vertices(ctx, None)
-    comp = G.connected_components(verts, _clean(ctx, None).edges)
+    comp = G.connected_components(verts, _clean(ctx, None).edges, by="dataset")
     sizes = (
         comp.join(verts.select("dataset", "id"), "id")
         .groupBy("dataset", "component")
@@ -377,7 +377,7 @@ def _single_linkage_per_dataset(ctx: JobContext, k_by_dataset: DataFrame) -> Dat
     partitioned by dataset.
     """
     clean = _clean(ctx, None).edges.join(k_by_dataset.select("dataset"), "dataset", "left_semi")
-    forest = G.minimum_spanning_forest(clean.select("src", "dst", "w"), state=ctx.state("forest_all"))
+    forest = G.minimum_spanning_forest(clean, by="dataset", state=ctx.state("forest_all"))
     tagged = forest.join(clean.select("dataset", "src", "dst"), ["src", "dst"]).join(
         F.broadcast(k_by_dataset), "dataset"
     )
@@ -391,9 +391,9 @@ def _single_linkage_per_dataset(ctx: JobContext, k_by_dataset: DataFrame) -> Dat
     cut = local.withColumn("_r2", F.row_number().over(Window.partitionBy("dataset").orderBy(*order))).where(
         F.col("_r2") < F.col("k")
     )
-    kept = tagged.join(cut.select("src", "dst"), ["src", "dst"], "left_anti").select("src", "dst", "w")
+    kept = tagged.join(cut.select("src", "dst"), ["src", "dst"], "left_anti")
     verts = P.valid_points(ctx.t.point_sets).join(k_by_dataset.select("dataset"), "dataset", "left_semi")
-    comp = G.connected_components(verts, kept)
+    comp = G.connected_components(verts, kept, by="dataset")
     return verts.join(comp, "id").select("dataset", "id", F.col("component").alias("cluster_id"))
 
 
