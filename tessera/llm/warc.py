@@ -40,16 +40,41 @@ def record_bytes(headers: dict[str, str], block: bytes) -> bytes:
 
 
 def read_record(stream) -> tuple[dict[str, str], bytes, bytes] | None:
-    """The next record as headers, block and all its bytes; None at the end."""
+    """The next record as headers, block and all its bytes; None at the end.
+
+    Header names are given in lower case. Crawlers differ in how they write
+    headers: spaces after the colon, long values over several lines, bare line
+    feeds and any number of blank lines between records are all read. A record
+    cut short raises ``EOFError``.
+    """
     head = stream.readline()
+    while head and not head.strip():
+        head = stream.readline()
     if not head:
         return None
-    lines = [head]
-    while lines[-1] not in (b"\r\n", b""):
-        lines.append(stream.readline())
-    headers = dict(x.decode("utf-8").rstrip("\r\n").split(": ", 1) for x in lines[1:-1])
-    block = stream.read(int(headers["Content-Length"]))
-    return headers, block, b"".join(lines) + block + stream.read(4)
+    lines, headers, name = [head], {}, None
+    while (line := stream.readline()).strip():
+        lines.append(line)
+        text = line.decode("utf-8", "replace")
+        if text[0] in " \t" and name:
+            headers[name] += " " + text.strip()
+        else:
+            name, _, value = text.partition(":")
+            name = name.strip().lower()
+            headers[name] = value.strip()
+    size = int(headers["content-length"])
+    block = stream.read(size)
+    if len(block) < size:
+        raise EOFError(f"record {headers.get('warc-record-id')} ends after {len(block)} of {size} bytes")
+    return headers, block, b"".join(lines) + line + block + b"\r\n\r\n"
+
+
+def payload_of(headers: dict[str, str], block: bytes) -> tuple[bytes, bytes]:
+    """The HTTP headers of a record's block, if it has any, and its payload."""
+    if not headers.get("content-type", "").lower().startswith("application/http"):
+        return b"", block
+    end = re.search(rb"\r?\n\r?\n", block)
+    return (block[: end.start()], block[end.end() :]) if end else (block, b"")
 
 
 def choose_responses(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
@@ -117,7 +142,7 @@ def write_streams(pages: DataFrame, folder: str) -> DataFrame:
 def normalise(files: DataFrame, folder: str, level: int = 4) -> DataFrame:
     """Rewrite WARC files of one gzip stream with a member per record; returns the index.
 
-    ``files`` holds their ``path``. Each new file has its index beside it, as JSON
+    ``files`` holds their ``path``; any crawler's files and record types will do. Each new file has its index beside it, as JSON
     lines in ``<file>.index``. A task that is run again writes new files; only
     those of the attempt that counts are in the result.
     """
@@ -143,8 +168,8 @@ def normalise(files: DataFrame, folder: str, level: int = 4) -> DataFrame:
                             path=path,
                             offset=offset,
                             length=len(member),
-                            record_id=found[0]["WARC-Record-ID"],
-                            record_type=found[0]["WARC-Type"],
+                            record_id=found[0].get("warc-record-id"),
+                            record_type=found[0].get("warc-type"),
                         )
                         beside.write(json.dumps(row).encode() + b"\n")
                         index.append(row)
@@ -163,15 +188,18 @@ def read_pages(index: DataFrame) -> DataFrame:
     """Read every record of an index at its offset.
 
     Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to,
-    payload``. A revisit has no payload of its own; its size and digest are those its headers give.
+    payload, url``. A revisit has no payload of its own; its size and digest are those its headers give,
+    or null. Records that ``archive_pages`` didn't write have no ``page_id``. The payload is what
+    follows the HTTP headers, as it was sent, or the whole block of a record without them.
     """
     schema = (
-        "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
+        "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary, "
+        "url string"
     )
 
     def number(uri: str | None) -> int | None:
-        digits = (uri or "").removeprefix("<urn:page:").removesuffix(">")
-        return int(digits) if digits else None
+        own = re.fullmatch(r"<urn:page:(-?\d+)>", uri or "")
+        return int(own[1]) if own else None
 
     def run(batches):
         path, file = None, None
@@ -184,23 +212,29 @@ def read_pages(index: DataFrame) -> DataFrame:
                         path, file = source, store.open_input_file(there)
                     member = io.BytesIO(gzip.decompress(file.read_at(length, offset)))
                     headers, block, _ = read_record(member)
-                    http, _, payload = block.partition(b"\r\n\r\n")
-                    own = headers["WARC-Type"] == "response"
-                    size = len(payload) if own else int(re.search(rb"Content-Length: (\d+)", http)[1])
-                    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode() if own else None
+                    http, payload = payload_of(headers, block)
+                    kind = headers.get("warc-type")
+                    own = kind != "revisit"
+                    if own:
+                        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                    else:
+                        given = re.search(rb"(?i)^content-length:\s*(\d+)", http, re.M)
+                        size, digest = int(given[1]) if given else None, headers.get("warc-payload-digest")
                     rows.append(
                         dict(
-                            page_id=number(headers["WARC-Record-ID"]),
+                            page_id=number(headers.get("warc-record-id")),
                             payload_bytes=size,
-                            payload_digest=digest or headers["WARC-Payload-Digest"].removeprefix("sha1:"),
-                            record_type=headers["WARC-Type"],
-                            refers_to=number(headers.get("WARC-Refers-To")),
+                            payload_digest=digest and re.sub("(?i)^sha1:", "", digest),
+                            record_type=kind,
+                            refers_to=number(headers.get("warc-refers-to")),
                             payload=payload if own else None,
+                            url=headers.get("warc-target-uri"),
                         )
                     )
                 fields = [
                     ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                     ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()),
+                    ("url", pa.string()),
                 ]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(fields))
 
@@ -222,4 +256,4 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFr
 def archive_all_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive every page and read the archives back."""
     index = archive_pages(read_table(spark, base_dir, "pages"), work_path(spark, "archives", run_id()))
-    return read_pages(index).drop("payload")
+    return read_pages(index).drop("payload", "url")
