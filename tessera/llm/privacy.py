@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers follow fixed
 patterns and checks. Long numbers and secrets (keys, tokens) don't: labelers
-that look at a span's form, at a list of telling words and at what stands before
-it vote on every candidate in the corpus. Expectation-maximisation estimates how
+vote on every candidate in the corpus. They look at a span's form, hold it against
+lists of known token starts and of public values, and read the words before it. Expectation-maximisation estimates how
 far each labeler can be trusted and how likely each pattern of votes is personal.
 These odds train a naive Bayes classifier of spans, which has the last word.
 
@@ -42,13 +42,27 @@ TELLING_WORDS = (
     "token key secret password passwd pwd auth bearer credential card account acct iban ssn passport licence license"
 ).split()
 PUBLIC_WORDS = "version release isbn issn doi page figure order commit revision checksum".split()
+#: How tokens of well-known services start.
+TOKEN_STARTS = (
+    "AKIA ASIA AIza eyJ ghp_ gho_ ghs_ ghu_ github_pat_ glpat- hf_ npm_ pypi- xoxb- xoxp- sk_live_ rk_live_ sk- SG. ya29. dop_v1_"
+).split()
+#: What stands in values that are made up for manuals.
+PLACEHOLDERS = "example sample placeholder changeme your_ your- xxxxxx 123456789 987654321 00000000 11111111".split()
+#: Digests of the empty text: MD5, SHA-1 and SHA-256.
+PUBLIC_VALUES = (
+    "d41d8cd98f00b204e9800998ecf8427e",
+    "da39a3ee5e6b4b0d3255bfef95601890afd80709",
+    "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855",
+)
+#: Book numbers start like this and have 13 digits.
+BOOK_STARTS = ("978", "979")
 #: A run of a dotted token that could be a secret by itself.
 _LONG_RUN = r"(?:^|\.)(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z])[A-Za-z0-9_+/=-]{20,}+"
 #: Dotted matches that are addresses, host names with or without a path, or file names.
 _NAME = r"^//|(?:^|[/=])(?:[A-Za-z0-9_-]++\.)++[a-z]{2,24}+(?:/|$)|\.[A-Za-z][A-Za-z0-9]{1,4}$"
 CONTEXT = 24
-LABELERS = 4
-FEATURES = (2, 8, 4, 3)  # how many values each classifier feature has
+LABELERS = 5
+FEATURES = (2, 8, 4, 3, 3)  # how many values each classifier feature has
 ROUNDS = 30
 
 
@@ -130,6 +144,18 @@ def _is_candidate(kind: str, before: Column, value: Column) -> Column:
     return F.length(_digits(value)).between(9, 19) & ~before.endswith("+")
 
 
+def listed(kind: str, value: Column) -> Column:
+    """What the lists say of a candidate itself: 2 a known service's token, 0 a public or made-up value, 1 not listed."""
+    lower = F.lower(value)
+    public = lower.rlike("|".join(PLACEHOLDERS)) | lower.isin(*PUBLIC_VALUES)
+    if kind == "secret":
+        starts = "|".join(x.replace(".", r"\.") for x in TOKEN_STARTS)
+        return F.when(public, 0).when(value.rlike(rf"^(?:{starts})"), 2).otherwise(1)
+    digits = _digits(value)
+    book = (F.length(digits) == 13) & digits.rlike(f"^(?:{'|'.join(BOOK_STARTS)})")
+    return F.when(public | book, 0).otherwise(1)
+
+
 def votes(kind: str, before: Column, value: Column) -> list[Column]:
     """What each labeler says of a candidate: 2 personal, 1 no opinion, 0 not personal."""
     near = F.lower(before)
@@ -141,6 +167,7 @@ def votes(kind: str, before: Column, value: Column) -> list[Column]:
     variety = F.length(F.regexp_replace(value, r"(.)(?=.*\1)", ""))
     return [
         form,
+        listed(kind, value),
         F.when(size > 64, 1).when(variety >= 6, 2).when(variety <= 3, 0).otherwise(1),
         F.when(near.rlike(rf"\b(?:{'|'.join(TELLING_WORDS)})\b"), 2).otherwise(1),
         F.when(near.rlike(rf"\b(?:{'|'.join(PUBLIC_WORDS)})\b[^a-z]*$"), 0).when(near.rlike(r"[=:]\s*[\"']?$"), 2).otherwise(1),
@@ -149,12 +176,13 @@ def votes(kind: str, before: Column, value: Column) -> list[Column]:
 
 def features(kind: str, before: Column, value: Column) -> list[Column]:
     """The span classifier's features, as small numbers from 0."""
-    letters = F.length(F.regexp_replace(F.substring(value, 1, 64), "[^A-Za-z]", ""))
+    letters = F.length(F.regexp_replace(value, "[^A-Za-z]", ""))
     return [
         F.lit(int(kind == "secret")),
         F.least(F.floor(F.length(value) / 6), F.lit(7)).cast("int"),
         F.when(before.rlike(r"[\"'=:]\s*$"), 0).when(before.rlike(r"\s$"), 1).when(before == "", 2).otherwise(3),
         F.when(letters == 0, 0).when(letters * 2 < F.length(value), 1).otherwise(2),
+        listed(kind, value),
     ]
 
 
@@ -233,7 +261,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``spans``: structs of ``start``, ``rank``, ``end`` and ``kind``, in order.
 
     Positions count code points from 0; ``end`` is exclusive. A column ``spans`` is
-    replaced. Null and empty texts have no span. Spans of different kinds may overlap.
+    replaced. Null and empty texts have no span, an empty table gives an empty result and
+    texts of any length are read whole. Spans of different kinds may overlap.
     """
     model = train(docs)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -263,7 +292,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind, like ``[EMAIL]``; ``n_chars`` follows if there.
 
-    A null text stays null.
+    A null text stays null and an empty one empty; repeated rows and an empty table stay as they are.
     """
     model = train(docs)
 
@@ -297,7 +326,7 @@ def redact(docs: DataFrame) -> DataFrame:
 def mark_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and list the personal data of every document."""
 
-    def listed(spans: Column) -> Column:
+    def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     def number(kind: str) -> Column:
@@ -307,6 +336,6 @@ def mark_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return find_personal_data(read_table(spark, base_dir, "documents")).select(
         "doc_id",
         *map(number, KINDS[:4]),
-        F.sha2(F.encode(listed(fixed), "UTF-8"), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        F.sha2(F.encode(joined(fixed), "UTF-8"), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
     )

@@ -26,8 +26,10 @@ RULES = (
     ("block", "com", "/de/"),
 )
 ORDER = 5
-#: Hash buckets for the counts of character runs; both models have this fixed size.
-BUCKETS = 1 << 17
+#: Hash buckets for the counts of character runs, per square root of the labelled characters: the number of
+#: different runs grows about like that. A task holds two counts per bucket.
+BUCKETS_PER_ROOT = 64
+LEAST_BUCKETS, MOST_BUCKETS = 1 << 17, 1 << 22
 #: How many observations the next shorter context counts for.
 SMOOTHING = 2.0
 #: One in so many labelled URLs sets the cut and is kept from the models.
@@ -53,7 +55,7 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def _runs(url: str) -> np.ndarray:
+def _runs(url: str, buckets: int) -> np.ndarray:
     """Buckets of the runs of 0 to ORDER characters that end at each character; row 0 is the empty run."""
     codes = np.frombuffer(url.encode("utf-8", "replace"), np.uint8).astype(np.uint64) + np.uint64(1)
     runs = np.zeros((ORDER + 1, len(codes)), np.uint64)
@@ -61,23 +63,26 @@ def _runs(url: str) -> np.ndarray:
         back = np.concatenate([np.zeros(min(k - 1, len(codes)), np.uint64), codes[: max(0, len(codes) - k + 1)]])
         runs[k] = runs[k - 1] + (back + np.uint64(k << 9)) * np.uint64(0x9E3779B97F4A7C15 ^ (k * 0x632BE59BD9B4E019 % 2**64) | 1)
     mixed = (runs ^ (runs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(40)).astype(np.int64) % BUCKETS
+    return (mixed >> np.uint64(40)).astype(np.int64) % buckets
 
 
 def count_runs(urls: DataFrame) -> np.ndarray:
     """Counts of character runs, by model (0: blocked, 1: allowed) and bucket, from ``url`` and ``allowed``."""
+    size = urls.agg(F.sum(F.octet_length("url"))).first()[0] or 0
+    wanted = int(BUCKETS_PER_ROOT * size**0.5)
+    buckets = min(MOST_BUCKETS, max(LEAST_BUCKETS, 1 << wanted.bit_length()))
 
     def run(parts):
-        counts = np.zeros((2, BUCKETS), np.int64)
+        counts = np.zeros((2, buckets), np.int64)
         for part in parts:
             for url, allowed in zip(part["url"], part["allowed"]):
-                np.add.at(counts[int(allowed)], _runs(url).ravel(), 1)
+                np.add.at(counts[int(allowed)], _runs(url, buckets).ravel(), 1)
         model, bucket = np.nonzero(counts)
         yield pd.DataFrame({"model": model, "bucket": bucket, "n": counts[model, bucket]})
 
     found = urls.select("url", "allowed").mapInPandas(run, "model long, bucket long, n long")
-    total = found.groupBy("model", "bucket").agg(F.sum("n").alias("n")).toPandas()  # 2 * BUCKETS rows at most
-    counts = np.zeros((2, BUCKETS))
+    total = found.groupBy("model", "bucket").agg(F.sum("n").alias("n")).toPandas()  # two rows per bucket at most
+    counts = np.zeros((2, buckets))
     counts[total["model"], total["bucket"]] = total["n"]
     return counts
 
@@ -86,7 +91,7 @@ def log_ratio(url: str | None, counts: np.ndarray) -> float:
     """Mean log-ratio per character of the allowed to the blocked model; 0 for no characters."""
     if not url:
         return 0.0
-    runs = _runs(url)
+    runs = _runs(url, counts.shape[1])
     seen, total = counts[:, runs[1]], counts[:, runs[0]]
     chance = (seen + SMOOTHING / 256) / (total + SMOOTHING)
     for k in range(2, ORDER + 1):
@@ -115,7 +120,8 @@ def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
 
     A null URL, or one without ``://``, has an empty host and path and so no rule.
     With no labelled URL on one of the sides, all URLs that no rule fits are
-    allowed. Repeated rows are judged alike; other columns are ignored.
+    allowed. Repeated rows are judged alike, whole URLs of any length are read, an empty table gives
+    an empty result and other columns are ignored.
     """
     url = F.col("url").cast("string")
     ruled = pages.select("page_id", url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
