@@ -30,3 +30,10 @@ def test_pairs_of_blocks_are_dealt_over_many_tasks(spark):
     graph = G.complete_graph(places(spark, 60), block_size=6)
     assert graph.count() == 60 * 59 // 2
     assert graph.rdd.getNumPartitions() == 55
+
+
+def test_distance_sum_deals_its_block_pairs_over_tasks(spark):
+    a, b = places(spark, 30), places(spark, 20)
+    found = SD.pairwise_distance_sum(a, b, block_size=5)
+    assert found.first() == (float(sum(abs(i - j) for i in range(30) for j in range(20))), 600)
+    assert "RepartitionByExpression" in plan(found) and "Join" not in plan(found)
