@@ -271,6 +271,7 @@ def assign_nearest_grouped(
     cy: str = "y",
     out_id: str = "cluster_no",
     out_d2: str = "d2",
+    by: str | None = None,
 ) -> DataFrame:
     """Nearest center within the point's own group (for example its center set).
 
@@ -278,18 +279,25 @@ def assign_nearest_grouped(
     by group, so many center sets are evaluated in a single pass over the
     points. Centers beyond the broadcast limit are dealt, by group, to several
     passes.
+
+    Points name their group, or with ``by``, a column of both sides, take part in every
+    group whose centers share its value: one row for each, with the group added.
     """
-    names = {"px": px, "py": py, "cid": cid, "cx": cx, "cy": cy, "out_id": out_id, "out_d2": out_d2}
+    names = {"px": px, "py": py, "cid": cid, "cx": cx, "cy": cy, "out_id": out_id, "out_d2": out_d2, "by": by}
     passes = -(-centers.count() // BROADCAST_LIMIT)
     if passes > 1:
         turn = F.pmod(F.xxhash64(group), F.lit(passes))
-        parts = [_score_groups(points.where(turn == i), centers.where(turn == i), group, **names) for i in range(passes)]
+        own = [points if by else points.where(turn == i) for i in range(passes)]
+        parts = [_score_groups(own[i], centers.where(turn == i), group, **names) for i in range(passes)]
         return reduce(DataFrame.unionByName, parts)
     return _score_groups(points, centers, group, **names)
 
 
-def _score_groups(points, centers, group, *, px, py, cid, cx, cy, out_id, out_d2) -> DataFrame:
+def _score_groups(points, centers, group, *, px, py, cid, cx, cy, out_id, out_d2, by) -> DataFrame:
     rows = centers.select(group, cid, cx, cy).orderBy(group, cid).collect()
+    members: dict = {}
+    for r in centers.select(by, group).distinct().collect() if by else ():
+        members.setdefault(r[0], []).append(r[1])
     table: dict = {}
     for r in rows:
         table.setdefault(r[0], ([], [], []))
@@ -300,16 +308,24 @@ def _score_groups(points, centers, group, *, px, py, cid, cx, cy, out_id, out_d2
         g: (np.array(i, dtype=np.int64), np.array(x, dtype=np.float64), np.array(y, dtype=np.float64))
         for g, (i, x, y) in table.items()
     }
-    bc = points.sparkSession.sparkContext.broadcast(arrays)
+    bc = points.sparkSession.sparkContext.broadcast((arrays, members))
     id_type = centers.schema[cid].dataType
     schema = T.StructType(
         list(points.schema.fields)
+        + [centers.schema[group]] * bool(by)
         + [T.StructField(out_id, T.LongType(), True), T.StructField(out_d2, T.DoubleType(), True)]
     )
 
-    def score(batches):
-        groups, indexes = bc.value, {}
+    def in_every_group(batches):
+        # A batch meets each group as a whole, so that its points are many and close enough for the index.
         for pdf in batches:
+            for value, own in pdf.groupby(by, sort=False):
+                for g in bc.value[1].get(value, ()):
+                    yield own.assign(**{group: g})
+
+    def score(batches):
+        groups, indexes = bc.value[0], {}
+        for pdf in in_every_group(batches) if by else batches:
             if len(pdf) == 0:
                 continue
             out_i = np.full(len(pdf), -1, dtype=np.int64)

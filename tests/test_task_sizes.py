@@ -37,3 +37,27 @@ def test_distance_sum_deals_its_block_pairs_over_tasks(spark):
     found = SD.pairwise_distance_sum(a, b, block_size=5)
     assert found.first() == (float(sum(abs(i - j) for i in range(30) for j in range(20))), 600)
     assert "RepartitionByExpression" in plan(found) and "Join" not in plan(found)
+
+
+def test_points_meet_every_center_set_of_their_dataset(spark, monkeypatch):
+    pts = places(spark, 10).withColumn("dataset", F.when(F.col("id") < 6, "a").otherwise("b"))
+    sets = [("s", "a", 0, 0.0, 0.0), ("s", "a", 1, 5.0, 0.0), ("t", "a", 7, 2.0, 0.0), ("u", "c", 0, 0.0, 0.0)]
+    centers = spark.createDataFrame(sets, "center_set string, dataset string, cluster_no int, x double, y double")
+    for limit in (N.BROADCAST_LIMIT, 2):
+        monkeypatch.setattr(N, "BROADCAST_LIMIT", limit)
+        found = N.assign_nearest_grouped(pts, centers, "center_set", by="dataset")
+        got = {(r.center_set, r.id): (r.cluster_no, r.d2) for r in found.collect()}
+        want = {("s", i): (int(i > 2), float(min(i, 5 - i) ** 2)) for i in range(6)}
+        assert got == want | {("t", i): (7, float((i - 2) ** 2)) for i in range(6)}
+
+
+def test_cost_per_center_set_scores_each_place_once(spark, scratch_dir, monkeypatch):
+    write(spark, scratch_dir, "demand_blocks", [{"block_id": i, "latitude": float(i % 2), "longitude": 0.0} for i in range(10)])
+    write(spark, scratch_dir, "point_sets", [{"point_id": 1, "dataset": "a", "x": 3.0, "y": 4.0}])
+    sets = [("h", "housing", 0, 0.0), ("h", "housing", 1, 9.0), ("p", "a", 0, 0.0), ("q", "gone", 0, 0.0)]
+    write(spark, scratch_dir, "center_sets", [dict(zip(("center_set", "dataset", "cluster_no", "x"), s), y=0.0) for s in sets])
+    scored, assign = [], N.assign_nearest_grouped
+    monkeypatch.setattr(N, "assign_nearest_grouped", lambda p, *a, **k: scored.append(p.count()) or assign(p, *a, **k))
+    found = clustering.clustering_cost_per_center_set(spark, scratch_dir).orderBy("center_set").collect()
+    assert [tuple(r) for r in found] == [("h", "housing", 2, 5.0, 1, 10), ("p", "a", 1, 25.0, 0, 1), ("q", "gone", 1, 0.0, 1, 0)]
+    assert scored == [3]
