@@ -80,16 +80,17 @@ def approx_distinct_demand_locations(spark: SparkSession, base_dir: str, rsd: fl
 
     HyperLogLog++ sketches (relative standard deviation ``rsd``) are merged
     map-side per band; the whole-table row comes from the same sketches via a
-    rollup, so no second pass is needed. Block counts are exact.
+    rollup. Block counts are exact, and counted apart: in one aggregate with
+    them every single block would get a sketch of its own.
     """
     d = JobContext(spark, base_dir, "approx_distinct_demand_locations").t.demand_blocks
     d = d.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         F.floor("latitude").cast("int").alias("band"), "block_id", "latitude", "longitude"
     )
-    return d.rollup("band").agg(
-        F.count_distinct("block_id").alias("blocks"),
-        F.approx_count_distinct(F.struct("latitude", "longitude"), rsd).cast("double").alias("locations"),
-    )
+    blocks = d.rollup("band").agg(F.count_distinct("block_id").alias("blocks"))
+    places = F.approx_count_distinct(F.struct("latitude", "longitude"), rsd).cast("double").alias("locations")
+    sketched = d.rollup("band").agg(places).withColumnRenamed("band", "_band")
+    return blocks.join(sketched, F.col("band").eqNullSafe(F.col("_band"))).select("band", "blocks", "locations")
 
 
 def duplicate_location_groups(spark: SparkSession, base_dir: str) -> DataFrame:

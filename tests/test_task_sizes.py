@@ -26,6 +26,14 @@ def places(spark, n):
     return spark.range(n).select("id", F.col("id").cast("double").alias("x"), F.lit(0.0).alias("y"))
 
 
+def test_sketches_of_locations_are_not_kept_per_block(spark, scratch_dir):
+    rows = [{"block_id": i, "latitude": 33.5 + i % 2, "longitude": float(i % 5)} for i in range(20)] * 2
+    write(spark, scratch_dir, "demand_blocks", rows + [{"block_id": 99}])
+    found = points.approx_distinct_demand_locations(spark, scratch_dir)
+    assert sorted((r.band or 0, r.blocks, round(r.locations)) for r in found.collect()) == [(0, 20, 10), (33, 10, 5), (34, 10, 5)]
+    assert not [line for line in plan(found).splitlines() if "approx_count_distinct" in line and "block_id" in line]
+
+
 def test_pairs_of_blocks_are_dealt_over_many_tasks(spark):
     graph = G.complete_graph(places(spark, 60), block_size=6)
     assert graph.count() == 60 * 59 // 2
