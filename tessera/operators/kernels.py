@@ -10,6 +10,9 @@ from __future__ import annotations
 import numpy as np
 
 
+_EDGES_AT_ONCE = 50_000
+
+
 def order_edges(w: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """Permutation sorting edges by the total order (w, src, dst)."""
     return np.lexsort((dst, src, w))
@@ -27,18 +30,17 @@ def kruskal_keep(a: np.ndarray, b: np.ndarray, w: np.ndarray, src: np.ndarray, d
     if n == 0:
         return keep
     labels, inv = np.unique(np.concatenate([a, b]), return_inverse=True)
-    ia = inv[:n].tolist()
-    ib = inv[n:].tolist()
     parent = list(range(len(labels)))
-    order = order_edges(w, src, dst).tolist()
+    order = order_edges(w, src, dst)
+    # Python's numbers take several times the room of NumPy's: only some edges become them at a time.
+    parts = (order[s : s + _EDGES_AT_ONCE] for s in range(0, n, _EDGES_AT_ONCE))
+    edges = (edge for p in parts for edge in zip(p.tolist(), inv[p].tolist(), inv[n + p].tolist()))
     kept = 0
     limit = len(labels) - 1
-    for e in order:
-        x = ia[e]
+    for e, x, y in edges:
         while parent[x] != x:
             parent[x] = parent[parent[x]]
             x = parent[x]
-        y = ib[e]
         while parent[y] != y:
             parent[y] = parent[parent[y]]
             y = parent[y]

@@ -69,3 +69,16 @@ def test_cost_per_center_set_scores_each_place_once(spark, scratch_dir, monkeypa
     found = clustering.clustering_cost_per_center_set(spark, scratch_dir).orderBy("center_set").collect()
     assert [tuple(r) for r in found] == [("h", "housing", 2, 5.0, 1, 10), ("p", "a", 1, 25.0, 0, 1), ("q", "gone", 1, 0.0, 1, 0)]
     assert scored == [3]
+
+
+def test_kruskal_holds_few_edges_as_python_numbers():
+    rng = np.random.default_rng(1)
+    a, b, w = rng.integers(0, 1000, 300_000), rng.integers(1000, 2000, 300_000), rng.random(300_000)
+    w[0] = 2.0
+    a[0] = 5000  # the heaviest edge alone reaches this vertex, so all edges are looked at
+    tracemalloc.start()
+    keep = kruskal_keep(a, b, w, a, b)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert keep[0] and keep.sum() == len(np.unique(np.concatenate([a, b]))) - 1
+    assert peak < 115 * len(a)
