@@ -376,10 +376,13 @@ def _single_linkage_per_dataset(ctx: JobContext, k_by_dataset: DataFrame) -> Dat
     The k-1 heaviest edges are ranked within each dataset's forest by a window
     partitioned by dataset.
     """
+    k_by_dataset = cut_lineage(k_by_dataset)
     clean = _clean(ctx, None).edges.join(k_by_dataset.select("dataset"), "dataset", "left_semi")
+    clean = cut_lineage(clean.select("dataset", "src", "dst", "w"))
     forest = G.minimum_spanning_forest(clean, by="dataset", state=ctx.state("forest_all"))
-    tagged = forest.join(clean.select("dataset", "src", "dst"), ["src", "dst"]).join(
-        F.broadcast(k_by_dataset), "dataset"
+    # The forest is read twice, to rank its edges and to cut them: grow it once.
+    tagged = cut_lineage(
+        forest.join(clean.select("dataset", "src", "dst"), ["src", "dst"]).join(F.broadcast(k_by_dataset), "dataset")
     )
     # The k-1 heaviest edges per dataset, ranked first within each input
     # partition and then among those few survivors, so no window holds a

@@ -82,3 +82,12 @@ def test_kruskal_holds_few_edges_as_python_numbers():
     tracemalloc.stop()
     assert keep[0] and keep.sum() == len(np.unique(np.concatenate([a, b]))) - 1
     assert peak < 115 * len(a)
+
+
+def test_forests_of_all_datasets_are_grown_once(spark, scratch_dir):
+    write(spark, scratch_dir, "point_sets", [{"point_id": i, "dataset": "a", "x": float(i), "y": 0.0, "label": i // 3} for i in range(6)])
+    edges = [{"edge_id": i, "dataset": "a", "p1x": float(i), "p1y": 0.0, "p2x": i + 1.0, "p2y": 0.0, "w": 1.0 + (i == 2)} for i in range(5)]
+    write(spark, scratch_dir, "graph_edges", edges)
+    found = graphs.shape_recovery_purity(spark, scratch_dir)
+    assert [tuple(r) for r in found.collect()] == [("a", 2, 2, 1.0, 6)]
+    assert "_kruskal_group" not in plan(found)
