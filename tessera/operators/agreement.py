@@ -16,7 +16,8 @@ def linkage_at_every_k(points: DataFrame, steps: DataFrame, ks: DataFrame) -> Da
 
     ``steps`` are the datasets' forests with each edge's place from the lightest to the heaviest
     (``dendrogram.numbered``), ``ks`` the wanted pairs of ``dataset`` and ``k``. All datasets are cut at once at
-    the first k of each, then at the second, and so on.
+    the first k of each, then at the second, and so on. Each dataset is finished in a task of its own, and one turn
+    after the other, so that an executor never holds the edges of several turns.
     """
     turn = ks.withColumn("turn", F.row_number().over(Window.partitionBy("dataset").orderBy("k")))
     turn = cut_lineage(turn.join(steps.groupBy("dataset").agg(F.max("step").alias("edges")), "dataset", "left"))
@@ -25,8 +26,8 @@ def linkage_at_every_k(points: DataFrame, steps: DataFrame, ks: DataFrame) -> Da
         own = turn.where(F.col("turn") == i)
         kept = steps.join(own, "dataset").where(F.col("step") <= F.col("edges") - F.col("k") + 1)
         wanted = points.join(own.select("dataset", "k"), "dataset").select("dataset", "k", "id")
-        clusters = connected_components(wanted, kept.select("src", "dst")).withColumnRenamed("component", "cluster_id")
-        found.append(wanted.join(clusters, "id"))
+        clusters = connected_components(wanted, kept.select("dataset", "src", "dst"), by="dataset")
+        found.append(cut_lineage(wanted.join(clusters.withColumnRenamed("component", "cluster_id"), "id")))
     return reduce(DataFrame.unionByName, found).select("dataset", "k", "id", "cluster_id")
 
 

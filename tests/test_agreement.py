@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from tessera.operators import agreement
 from tessera.operators.agreement import compare_clusterings
 from tessera.plans import clustering, graphs
 
@@ -48,3 +49,23 @@ def test_comparison_of_saved_center_sets(spark):
     assert near.keys() == linked.keys() and row.points == len(near)
     assert row.kmeans_clusters == len(set(near.values())) and row.linkage_clusters == len(set(linked.values()))
     assert row.agreement == pytest.approx(plain_agreement(list(near.values()), [linked[i] for i in near]))
+
+
+def test_each_dataset_is_cut_in_a_task_of_its_own(spark, monkeypatch):
+    rows = [(name, i + 1, start + i, start + i + 1) for name, start in (("a", 0), ("b", 100)) for i in range(4)]
+    steps = spark.createDataFrame(rows, "dataset string, step long, src long, dst long")
+    points = spark.createDataFrame([(n, s + i) for n, s in (("a", 0), ("b", 100)) for i in range(5)], "dataset string, id long")
+    ks = spark.createDataFrame([("a", 2), ("a", 3), ("b", 1)], "dataset string, k long")
+    together = []
+    components = agreement.connected_components
+
+    def noted(vertices, edges, by=None):
+        together.append(max(r["count"] for r in edges.groupBy(*[by] * bool(by)).count().collect()))
+        return components(vertices, edges, by=by)
+
+    monkeypatch.setattr(agreement, "connected_components", noted)
+    found = {(r.k, r.id): r.cluster_id for r in agreement.linkage_at_every_k(points, steps, ks).collect()}
+    assert together == [4, 2]  # edges of one dataset, not of both
+    assert [found[2, i] for i in range(5)] == [0, 0, 0, 0, 4]
+    assert [found[3, i] for i in range(5)] == [0, 0, 0, 3, 4]
+    assert [found[1, 100 + i] for i in range(5)] == [100] * 5
