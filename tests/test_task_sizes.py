@@ -40,6 +40,22 @@ def test_pairs_of_blocks_are_dealt_over_many_tasks(spark):
     assert graph.rdd.getNumPartitions() == 55
 
 
+def test_edges_of_a_complete_graph_come_in_runs_that_store_small(spark):
+    graph = G.complete_graph(places(spark, 60), block_size=6)
+    runs = [sum(a != b for a, b in zip([None, *own], own)) for own in graph.select("src").rdd.map(lambda r: r.src).glom().collect()]
+    # Each point starts one run per block that holds higher ids, its own included.
+    assert sum(runs) <= 60 * 11
+    assert graph.where("src >= dst").count() == 0
+
+
+def test_few_points_are_dealt_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(G, "MIN_PAIR_BLOCK", 5)
+    graph = G.complete_graph(places(spark, 160))
+    sizes = [len(own) for own in graph.rdd.glom().collect()]
+    assert sum(sizes) == 160 * 159 // 2
+    assert max(sizes) < sum(sizes) / 10
+
+
 def test_distance_sum_deals_its_block_pairs_over_tasks(spark):
     a, b = places(spark, 30), places(spark, 20)
     found = SD.pairwise_distance_sum(a, b, block_size=5)
